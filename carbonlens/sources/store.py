@@ -17,6 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonlens.session import run_id, store_root
 
 
+# CSV as written and read back: headed, doubled-quote escaping, no trimming
+# of leading or trailing spaces (Spark's writer trims by default), and an
+# empty string kept apart from null.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+
+
 class TableStore:
     """Versioned Parquet/CSV tables under one root, registered in the catalog."""
 
@@ -58,8 +65,7 @@ class TableStore:
     def write_csv(self, df: DataFrame, name: str, single_file: bool = False) -> DataFrame:
         """A headed CSV folder; ``single_file`` only for bounded tables such as dimensions."""
         out = df.coalesce(1) if single_file else df
-        return self.replace_table(out, name, "csv", header="true", escape='"',
-                                  nullValue="", emptyValue='""')
+        return self.replace_table(out, name, "csv", **CSV_OPTIONS)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append to this run's folder of ``name`` (an append-only table)."""
