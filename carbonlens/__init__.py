@@ -20,3 +20,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Grouped-map and pandas UDFs then run on executors that do not have the
+    package installed (the same effect as shipping it with ``--py-files``).
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -328,7 +328,7 @@ def geo_extracts(datasets: dict[str, DataFrame], country_codes: DataFrame, store
     summaries = []
     for dataset, df in datasets.items():
         tagged = tag_extracts(df, country_codes)
-        path = store.path(f"extracts_{dataset}")
+        path = store.new_version_path(f"extracts_{dataset}")
         tagged.write.partitionBy("extract").options(**CSV_OPTIONS).csv(path)
         written = store.spark.read.options(**CSV_OPTIONS).schema(tagged.schema).csv(path)
         summaries.append(written.groupBy(F.lit(dataset).alias("dataset"), "extract", "country").agg(

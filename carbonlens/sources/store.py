@@ -33,6 +33,7 @@ class TableStore:
         self.database = database
         self.run = run_id()
         self._appended: set[str] = set()
+        self._versions: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
@@ -40,9 +41,14 @@ class TableStore:
         return cls(spark, store_root(spark), database)
 
     def path(self, name: str) -> str:
-        """This run's folder for table ``name``."""
+        """This run's folder for the append-only table ``name``."""
         return os.path.join(self.root, name, f"run={self.run}")
 
+    def new_version_path(self, name: str) -> str:
+        """A fresh folder for the next version of ``name`` written in this run."""
+        self._versions[name] = self._versions.get(name, 0) + 1
+        return os.path.join(self.root, name, f"run={self.run}-{self._versions[name]}")
+
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
@@ -54,7 +60,7 @@ class TableStore:
 
     def replace_table(self, df: DataFrame, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
         """Write ``df`` as this run's version of ``name`` and make it current."""
-        path = self.path(name)
+        path = self.new_version_path(name)
         df.write.format(fmt).options(**options).save(path)
         return self._register(name, path, fmt, df, options)
 
