@@ -126,6 +126,27 @@ def dim_country(energy_wide: DataFrame, country_codes: DataFrame, aliases: DataF
     return dense_ids(members, ["country"], "idCountry").select("idCountry", "iso_code", "country")
 
 
+def extend_dim_country(previous: DataFrame, energy_wide: DataFrame, country_codes: DataFrame,
+                       aliases: DataFrame) -> DataFrame:
+    """The country dimension after a new load, with every existing id kept.
+
+    Members of ``previous`` keep their id and ISO code. Countries that the
+    new load adds get ids after the largest existing one (from 0 when there
+    is none), in code-point order of name. ``is_new`` marks them. Members are
+    never dropped, so facts loaded earlier keep their dimension rows.
+    """
+    current = dim_country(energy_wide, country_codes, aliases).select("iso_code", "country")
+    old = previous.select("idCountry", "iso_code", "country")
+    fresh = current.join(old.select("country"), "country", "left_anti")
+    start = old.agg(F.coalesce(F.max("idCountry") + 1, F.lit(0)).alias("__start"))
+    # One row (the next free id) attached with a broadcast join on a constant key.
+    numbered = dense_ids(fresh, ["country"], "__n").withColumn("__one", F.lit(1)).join(
+        F.broadcast(start.withColumn("__one", F.lit(1))), "__one")
+    added = numbered.select((F.col("__n") + F.col("__start")).cast("int").alias("idCountry"), "iso_code",
+                            "country", F.lit(True).alias("is_new"))
+    return old.select("idCountry", "iso_code", "country", F.lit(False).alias("is_new")).unionByName(added)
+
+
 def attach_id(df: DataFrame, column: str, dim: DataFrame, dim_name: str, dim_id: str,
               id_name: str | None = None, broadcast: bool = False) -> DataFrame:
     """Swap a name for its surrogate id; rows without a dimension row are dropped."""
