@@ -20,10 +20,15 @@ COUNTRY_OR_REGION = ("country", "region")
 SOURCE = ("source",)
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def alias_table(aliases: DataFrame, domains: Iterable[str]) -> DataFrame:
     """Alias to canonical pairs of the given domains."""
-    return (aliases.where(F.col("domain").isin(list(domains)))
-            .select(F.col("alias").alias("__alias"), F.col("canonical").alias("__canonical")))
+    listed = ", ".join("'" + d.replace("'", "''") + "'" for d in domains)
+    return aliases.where(f"domain IN ({listed})").selectExpr("alias AS __alias_key", "canonical AS __alias_value")
 
 
 def canonicalize(df: DataFrame, column: str, aliases: DataFrame, domains: Iterable[str],
@@ -34,14 +39,9 @@ def canonicalize(df: DataFrame, column: str, aliases: DataFrame, domains: Iterab
     canonical name goes to a new column and ``column`` is kept.
     """
     pairs = alias_table(aliases, domains)
-    target = output or column
-    joined = df.join(pairs, F.col(column) == F.col("__alias"), "left")
-    mapped = F.coalesce(F.col("__canonical"), F.col(column))
-    if target in df.columns:
-        cols = [mapped.alias(c) if c == target else F.col(c) for c in df.columns]
-    else:
-        cols = [F.col(c) for c in df.columns] + [mapped.alias(target)]
-    return joined.select(*cols)
+    joined = df.join(pairs, F.expr(f"{quote(column)} = __alias_key"), "left")
+    mapped = F.expr(f"coalesce(__alias_value, {quote(column)})")
+    return joined.withColumn(output or column, mapped).drop("__alias_key", "__alias_value")
 
 
 def snake_case(name: str) -> str:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonlens.functions.names import quote
+
 
 def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Sequence[tuple[str, Sequence[str | None]]],
                    measure_names: Sequence[str], label: str = "source") -> DataFrame:
@@ -19,11 +21,11 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Sequence[tuple[str
     """
     structs = []
     for value, cols in groups:
-        fields = [F.lit(value).alias(label)]
+        fields = [f"'{label}', '{value}'"]
         for name, c in zip(measure_names, cols):
-            fields.append((F.col(c) if c else F.lit(0.0)).cast("double").alias(name))
-        structs.append(F.struct(*fields))
-    return df.select(*[F.col(c) for c in ids], F.inline(F.array(*structs)))
+            fields.append(f"'{name}', CAST({quote(c) if c else '0D'} AS DOUBLE)")
+        structs.append(f"named_struct({', '.join(fields)})")
+    return df.selectExpr(*[quote(c) for c in ids], f"inline(array({', '.join(structs)}))")
 
 
 def dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0) -> DataFrame:

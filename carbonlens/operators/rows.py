@@ -11,29 +11,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carbonlens.functions.names import quote
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], use_max: bool) -> DataFrame:
+
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], use_max: bool) -> DataFrame:
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    fields = [o.alias(f"__o{i}") for i, o in enumerate(order_cols)] + [F.col(c) for c in payload]
-    packed = F.struct(*fields)
-    agg = F.max(packed) if use_max else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias("__row"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c)
-                           for c in df.columns])
-
-
-def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the row with the least ``order`` tuple (nulls first)."""
+    columns = df.columns
+    payload = [c for c in columns if c not in keys]
+    fields = [f"{o} AS __o{i}" for i, o in enumerate(order)] + [f"{quote(c)} AS {quote(c)}" for c in payload]
+    agg = f"{'max' if use_max else 'min'}(struct({', '.join(fields)})) AS __row"
+    picked = df.groupBy(*keys).agg(F.expr(agg))
+    return picked.selectExpr(*[quote(c) if c in keys else f"__row.{quote(c)} AS {quote(c)}" for c in columns])
+
+
+def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the least ``order`` tuple (nulls first).
+
+    ``order`` holds column names or SQL expressions.
+    """
     return _pick(df, keys, order, use_max=False)
 
 
-def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (nulls count as least)."""
     return _pick(df, keys, order, use_max=True)
 
@@ -47,13 +50,13 @@ def fill_zero(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace nulls with 0 in the numeric columns (all of them by default)."""
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                T.DecimalType)
-    cols = columns if columns is not None else [
-        f.name for f in df.schema.fields if isinstance(f.dataType, numeric)]
-    return df.select(*[F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)).alias(c)
-                       if c in cols else F.col(c) for c in df.columns])
+    fields = df.schema.fields
+    cols = set(columns) if columns is not None else {f.name for f in fields if isinstance(f.dataType, numeric)}
+    return df.selectExpr(*[
+        f"coalesce({quote(f.name)}, CAST(0 AS {f.dataType.simpleString()})) AS {quote(f.name)}"
+        if f.name in cols else quote(f.name) for f in fields])
 
 
-def fill_doubles(df: DataFrame, value: float = 0.0) -> DataFrame:
-    """Replace nulls with ``value`` in every double column."""
-    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    return fill_zero(df, cols) if value == 0.0 else df.na.fill(value, subset=cols)
+def fill_doubles(df: DataFrame) -> DataFrame:
+    """Replace nulls with 0 in every double column."""
+    return fill_zero(df, [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)])

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.functions import names
-from carbonlens.functions.numeric import TWH_PER_QUAD, round_half_even
+from carbonlens.functions.numeric import TWH_PER_QUAD
 from carbonlens.operators.reshape import dense_ids, unpivot_groups
-from carbonlens.operators.rows import distinct_rows, fill_doubles, keep_greatest, keep_least
+from carbonlens.operators.rows import distinct_rows, keep_greatest, keep_least
 from carbonlens.sources import schemas
 from carbonlens.sources.store import TableStore
 from carbonlens.sources.tables import RawTables
@@ -52,31 +52,29 @@ MEASURES = ["consumptionElectricity", "productionElectricity", "energyPerCapita"
 
 # ---------------------------------------------------------------- cleaning
 
+def _rounded(expr: str) -> str:
+    """SQL for ``expr`` rounded to 3 decimals, halves to even (as ``functions.numeric.round_half_even``)."""
+    return f"rint(({expr}) * 1000.0) / 1000.0"
+
+
 def clean_energy_co2(energy_co2: DataFrame, aliases: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """energy_co2 as a long table from ``first_year``: TWh, rounded, canonical names.
 
     One row per input row (repeats kept); null measures become 0; energy is
     converted from quads to TWh; every measure is rounded to 3 decimals,
-    halves to even.
+    halves to even. The projection is one SQL select list.
     """
-    def measure(c: str, factor: float | None = None):
-        v = F.coalesce(F.col(c), F.lit(0.0))
-        if factor is not None:
-            v = v * F.lit(factor)
-        return round_half_even(v, 3)
-
-    df = (energy_co2.where(F.col("Year") >= first_year)
-          .select(F.col("_c0").cast("long").alias("rowIndex"),
-                  F.col("Country").alias("country"),
-                  F.col("Energy_type").alias("source"),
-                  F.col("Year").cast("int").alias("year"),
-                  measure("Energy_consumption", TWH_PER_QUAD).alias("consumptionElectricity"),
-                  measure("Energy_production", TWH_PER_QUAD).alias("productionElectricity"),
-                  measure("GDP").alias("gdp"),
-                  measure("Population").alias("population"),
-                  measure("Energy_intensity_per_capita").alias("intensityPerCapita"),
-                  measure("Energy_intensity_by_GDP").alias("intensityByGDP"),
-                  measure("CO2_emission").alias("co2emissions")))
+    twh = f"{TWH_PER_QUAD!r}D"
+    df = energy_co2.where(F.col("Year") >= first_year).selectExpr(
+        "CAST(_c0 AS BIGINT) AS rowIndex", "Country AS country", "Energy_type AS source",
+        "CAST(Year AS INT) AS year",
+        f"{_rounded(f'coalesce(Energy_consumption, 0D) * {twh}')} AS consumptionElectricity",
+        f"{_rounded(f'coalesce(Energy_production, 0D) * {twh}')} AS productionElectricity",
+        f"{_rounded('coalesce(GDP, 0D)')} AS gdp",
+        f"{_rounded('coalesce(Population, 0D)')} AS population",
+        f"{_rounded('coalesce(Energy_intensity_per_capita, 0D)')} AS intensityPerCapita",
+        f"{_rounded('coalesce(Energy_intensity_by_GDP, 0D)')} AS intensityByGDP",
+        f"{_rounded('coalesce(CO2_emission, 0D)')} AS co2emissions")
     df = names.canonicalize(df, "country", aliases, names.COUNTRY_OR_REGION)
     return names.canonicalize(df, "source", aliases, names.SOURCE)
 
@@ -88,12 +86,12 @@ def clean_energy_wide(energy_wide: DataFrame, aliases: DataFrame, first_year: in
     null against 0 both stay. Commas in names become spaces, population
     becomes a whole number, names are mapped to canonical spellings.
     """
-    df = distinct_rows(energy_wide.select(*schemas.CLEAN_WIDE_COLUMNS))
-    df = fill_doubles(df).where(F.col("year") >= first_year)
-    df = df.select(*[
-        F.regexp_replace("country", ",", " ").alias("country") if c == "country"
-        else F.col("population").cast("long").alias("population") if c == "population"
-        else F.col(c) for c in schemas.CLEAN_WIDE_COLUMNS])
+    df = distinct_rows(energy_wide.select(*schemas.CLEAN_WIDE_COLUMNS)).where(F.col("year") >= first_year)
+    df = df.selectExpr(*[
+        "regexp_replace(country, ',', ' ') AS country" if c == "country"
+        else "CAST(coalesce(population, 0D) AS BIGINT) AS population" if c == "population"
+        else "year" if c == "year"
+        else f"coalesce({c}, 0D) AS {c}" for c in schemas.CLEAN_WIDE_COLUMNS])
     return names.canonicalize(df, "country", aliases, names.COUNTRY_OR_REGION)
 
 
@@ -111,8 +109,8 @@ def dim_region(spark: SparkSession) -> DataFrame:
 
 def listed(df: DataFrame, column: str, country_codes: DataFrame) -> DataFrame:
     """Rows whose ``column`` is a listed country (a semi join)."""
-    codes = country_codes.select(F.col("country").alias("__listed"))
-    return df.join(codes, F.col(column) == F.col("__listed"), "left_semi")
+    codes = country_codes.selectExpr("country AS __listed")
+    return df.join(codes, F.expr(f"{names.quote(column)} = __listed"), "left_semi")
 
 
 def dim_country(energy_wide: DataFrame, country_codes: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -150,10 +148,10 @@ def extend_dim_country(previous: DataFrame, energy_wide: DataFrame, country_code
 def attach_id(df: DataFrame, column: str, dim: DataFrame, dim_name: str, dim_id: str,
               id_name: str | None = None, broadcast: bool = False) -> DataFrame:
     """Swap a name for its surrogate id; rows without a dimension row are dropped."""
-    d = dim.select(F.col(dim_name).alias("__name"), F.col(dim_id).alias(id_name or dim_id))
+    d = dim.selectExpr(f"{dim_name} AS __name", f"{dim_id} AS {id_name or dim_id}")
     if broadcast:
         d = F.broadcast(d)
-    return df.join(d, F.col(column) == F.col("__name"), "inner").drop("__name")
+    return df.join(d, F.expr(f"{names.quote(column)} = __name"), "inner").drop("__name")
 
 
 # ---------------------------------------------------------------- facts
