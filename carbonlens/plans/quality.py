@@ -39,13 +39,13 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, type and non-null count of every column, one scan per table."""
     parts = []
     for table, df in tables.items():
-        counts = df.agg(F.count(F.lit(1)).alias("__rows"),
-                        *[F.count(F.col(f"`{c}`")).alias(f"__nn{i}") for i, c in enumerate(df.columns)])
-        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                         F.lit(sql_type(df.schema[c].dataType)).alias("data_type"),
-                         F.col("__rows").alias("row_count"), F.col(f"__nn{i}").alias("non_null"))
-                for i, c in enumerate(df.columns)]
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*rows))))
+        fields = df.schema.fields
+        counts = df.selectExpr("count(1) AS __rows",
+                               *[f"count({names.quote(f.name)}) AS __nn{i}" for i, f in enumerate(fields)])
+        rows = [f"named_struct('column_name', '{f.name}', 'position', {i + 1}, "
+                f"'data_type', '{sql_type(f.dataType)}', 'row_count', __rows, 'non_null', __nn{i})"
+                for i, f in enumerate(fields)]
+        parts.append(counts.selectExpr(f"'{table}' AS table_name", f"inline(array({', '.join(rows)}))"))
     return union_all(parts)
 
 

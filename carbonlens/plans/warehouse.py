@@ -14,7 +14,7 @@ measured size is under the threshold.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -383,12 +383,19 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     """
     store = store or TableStore.for_session(spark)
     wh = Warehouse(spark, data_dir)
+    # The two clean tables feed several facts each: computed once per build.
+    wh.clean_energy_co2 = wh.clean_energy_co2.persist()
+    wh.clean_energy_wide = wh.clean_energy_wide.persist()
     stored: dict[str, DataFrame] = {}
-    stored["dim_country"] = store.write_csv(wh.dim_country, "dim_country", single_file=True)
-    wh.dim_country = store.write_parquet(wh.dim_country, "dim_country_table")
-    stored["dim_source"] = store.write_parquet(wh.dim_source, "dim_source")
-    stored["dim_region"] = store.write_parquet(wh.dim_region, "dim_region")
-    for name in Warehouse.TABLES[3:]:
-        stored[name] = store.write_parquet(wh.table(name), name)
-    counts = [(name, stored[name].count()) for name in Warehouse.TABLES]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    try:
+        stored["dim_country"] = store.write_csv(wh.dim_country, "dim_country", single_file=True)
+        wh.dim_country = store.write_parquet(wh.dim_country, "dim_country_table")
+        stored["dim_source"] = store.write_parquet(wh.dim_source, "dim_source")
+        stored["dim_region"] = store.write_parquet(wh.dim_region, "dim_region")
+        for name in Warehouse.TABLES[3:]:
+            stored[name] = store.write_parquet(wh.table(name), name)
+    finally:
+        wh.clean_energy_co2.unpersist()
+        wh.clean_energy_wide.unpersist()
+    counts = [stored[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows") for name in Warehouse.TABLES]
+    return reduce(DataFrame.unionByName, counts)
