@@ -14,6 +14,7 @@ measured size is under the threshold.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -392,8 +393,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
         wh.dim_country = store.write_parquet(wh.dim_country, "dim_country_table")
         stored["dim_source"] = store.write_parquet(wh.dim_source, "dim_source")
         stored["dim_region"] = store.write_parquet(wh.dim_region, "dim_region")
-        for name in Warehouse.TABLES[3:]:
-            stored[name] = store.write_parquet(wh.table(name), name)
+        facts = {name: wh.table(name) for name in Warehouse.TABLES[3:]}
+        # The facts depend only on the stored dimensions and the clean tables:
+        # their writes are independent Spark jobs and are submitted together.
+        with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+            written = pool.map(lambda item: (item[0], store.write_parquet(item[1], item[0])), facts.items())
+            stored.update(dict(written))
     finally:
         wh.clean_energy_co2.unpersist()
         wh.clean_energy_wide.unpersist()
