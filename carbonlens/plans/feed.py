@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from carbonlens.functions import names
 from carbonlens.operators.rows import keep_greatest, keep_least
+from carbonlens.operators.scan import running_max_before
 from carbonlens.plans.warehouse import SOURCES, WORLD
 from carbonlens.sources import schemas
 from carbonlens.sources.store import TableStore
@@ -116,16 +117,15 @@ def audit_changes(valid: DataFrame) -> DataFrame:
     """Every insert and every value-changing update an upsert makes, line by line.
 
     Lines are applied per key in (loaded_at, record_id) order. The row held
-    before a line is the newest of the key's earlier lines: a running ``max``
-    over the key's window. A line inserts when it is the key's first, and
-    updates when it is newer than the held row and changes a value (nulls
-    compare equal).
+    before a line is the newest of the key's earlier lines: a running
+    ``max`` over the key's lines, computed as a skew-safe ordered scan (a key
+    with very many revisions is scanned by many tasks). A line inserts when
+    it is the key's first, and updates when it is newer than the held row and
+    changes a value (nulls compare equal).
     """
     lines = applied_lines(valid)
-    order = Window.partitionBy(*KEY).orderBy(*FIRST_ARRIVAL)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    held = F.max(F.struct(*[F.col(c) for c in NEWEST], *[F.col(v).alias(v) for v in VALUES])).over(before)
-    df = lines.select("*", held.alias("__held"))
+    revision = F.struct(*[F.col(c) for c in NEWEST], *[F.col(v).alias(v) for v in VALUES])
+    df = running_max_before(lines, KEY, FIRST_ARRIVAL, revision, "__held")
     newer = F.struct(*[F.col(c) for c in NEWEST]) > F.struct(*[F.col(f"__held.{c}") for c in NEWEST])
     changed = ~(F.col("consumption").eqNullSafe(F.col("__held.consumption"))
                 & F.col("production").eqNullSafe(F.col("__held.production"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from carbonlens.functions import names
 from carbonlens.functions.numeric import PLAIN_DECIMAL, ratio, repair_decimal
 from carbonlens.operators.reshape import dense_ids
+from carbonlens.operators.scan import number_within
 from carbonlens.plans.warehouse import ALL_SOURCES, SOURCES, WORLD, Warehouse, first_per_key, listed
 from carbonlens.sources import schemas
 from carbonlens.sources.store import CSV_OPTIONS, TableStore
@@ -204,8 +205,9 @@ def impute_statistic(energy_wide: DataFrame) -> DataFrame:
 def duplicate_keys(clean_co2: DataFrame, keys=("country", "year", "source")) -> DataFrame:
     """Rows whose key repeats, with the key's row count and a sequence by rowIndex.
 
-    The count is an aggregate joined back; only rows of repeated keys reach
-    the numbering window.
+    The count is an aggregate joined back; the numbering is a skew-safe
+    ordered scan, so even a key holding a large share of the rows is
+    numbered by many tasks.
     """
     keys = list(keys)
     rows = clean_co2.select("rowIndex", *keys)
@@ -213,8 +215,7 @@ def duplicate_keys(clean_co2: DataFrame, keys=("country", "year", "source")) ->
               .agg(F.count(F.lit(1)).alias("key_rows")).where(F.col("key_rows") > 1))
     dup = rows.join(counts, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]).select(
         "rowIndex", *keys, "key_rows")
-    w = Window.partitionBy(*keys).orderBy("rowIndex")
-    return dup.select("rowIndex", *keys, "key_rows", F.row_number().over(w).cast("int").alias("seq"))
+    return number_within(dup, keys, ["rowIndex"], "seq").select("rowIndex", *keys, "key_rows", "seq")
 
 
 def _failing(df: DataFrame, check: str, column: str, dim: DataFrame, dim_column: str) -> DataFrame:

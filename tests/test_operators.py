@@ -258,3 +258,21 @@ def brute_force_delta_load(frame):
             if k not in target:
                 target[k] = r
     return [int(r["record_id"]) for r in target.values()]
+
+
+def test_skew_safe_scans_match_windows(spark):
+    from pyspark.sql import Window
+
+    from carbonlens.operators.scan import number_within, running_max_before
+
+    # One hot key with most rows, a few small keys and a null key.
+    rows = [("hot", i, float((i * 7919) % 101)) for i in range(500)]
+    rows += [(k, i, float(i)) for k in ("a", "b") for i in range(5)] + [(None, 1, 3.0), (None, 2, 1.0)]
+    df = spark.createDataFrame(rows, "k string, o int, v double")
+    got = number_within(df, ["k"], ["o"], "seq", partitions=7)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    got = running_max_before(df, ["k"], ["o"], F.col("v"), "m", partitions=7)
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
