@@ -18,8 +18,6 @@ replayed in file order over bounded chunks of files; see ``delta_load``.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,7 @@ from carbonlens.functions import names
 from carbonlens.operators.rows import keep_greatest, keep_least
 from carbonlens.operators.scan import running_max_before
 from carbonlens.plans.warehouse import SOURCES, WORLD
+from carbonlens.session import checkpoint_root
 from carbonlens.sources import schemas
 from carbonlens.sources.store import TableStore
 from carbonlens.sources.tables import RawTables
@@ -236,108 +235,77 @@ def daily_profile(feed: DataFrame, exact_below: int = 1000) -> DataFrame:
 
 # ---------------------------------------------------------------- change-time delta load
 
-DELTA_LOAD_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("source", T.StringType()), T.StructField("consumption", T.DoubleType()),
-    T.StructField("production", T.DoubleType()), T.StructField("co2emissions", T.DoubleType()),
-    T.StructField("changed_at", T.TimestampType()), T.StructField("record_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-])
-
-
-def replay_delta_files(chunk: pd.DataFrame, watermark: pd.Timestamp | None) -> pd.DataFrame:
-    """Load the files of one chunk in file order, each against the target before it.
-
-    ``chunk`` holds the valid lines of consecutive files whose key is not yet
-    in the target. For each file: lines whose change time is later than the
-    watermark (every non-null one while nothing is loaded); per key the line
-    with the least load time, then line id; keys inserted by an earlier file
-    are skipped. The watermark is the greatest change time loaded so far.
-    Keys are factorised to integers and the chunk is sorted once, so each
-    file is a slice handled with array operations.
+DELTA_LOAD_COLUMNS = FACT + ["file_name"]
+
+
+def load_delta_file(target: DataFrame, lines: DataFrame) -> DataFrame:
+    """One daily load: the rows one file appends to the target.
+
+    Lines whose change time is later than the target's greatest change time
+    (every line with a change time while the target is empty); per key the
+    line with the least load time, then line id; only keys not yet in the
+    target. Loading the same file again appends nothing.
     """
-    names_out = [f.name for f in DELTA_LOAD_SCHEMA.fields]
-    chunk = chunk[chunk["changed_at"].notna()]
-    if chunk.empty:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in names_out})
-    chunk = chunk.sort_values(["file_name", "loaded_at", "record_id"], kind="mergesort").reset_index(drop=True)
-    key_codes = chunk.groupby(KEY, sort=False, dropna=False).ngroup().to_numpy()
-    changed = chunk["changed_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    files = chunk["file_name"].to_numpy()
-    bounds = np.flatnonzero(np.r_[True, files[1:] != files[:-1], True])
-    seen = np.zeros(key_codes.max() + 1, dtype=bool)
-    mark = None if watermark is None else np.datetime64(pd.Timestamp(watermark).to_datetime64(), "us").astype("int64")
-    picked = []
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        rows = np.arange(start, stop)
-        if mark is not None:
-            rows = rows[changed[start:stop] > mark]
-        if rows.size == 0:
-            continue
-        _, first = np.unique(key_codes[rows], return_index=True)
-        rows = rows[np.sort(first)]
-        rows = rows[~seen[key_codes[rows]]]
-        if rows.size == 0:
-            continue
-        seen[key_codes[rows]] = True
-        top = changed[rows].max()
-        mark = top if mark is None else max(mark, top)
-        picked.append(rows)
-    if not picked:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in names_out})
-    return chunk.iloc[np.concatenate(picked)][names_out]
-
-
-def _replayer(watermark: pd.Timestamp | None):
-    def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        return replay_delta_files(chunk, watermark)
-    return run
-
-
-def file_chunks(valid: DataFrame, max_rows: int) -> list[list[str]]:
-    """Consecutive files grouped so that each chunk holds at most ``max_rows`` lines.
-
-    Only the per-file line counts (one row per file) reach the driver.
+    mark = target.agg(F.max("changed_at")).scalar()
+    fresh = lines.where(F.col("changed_at").isNotNull() & (mark.isNull() | (F.col("changed_at") > mark)))
+    picked = keep_least(fresh.select(*DELTA_LOAD_COLUMNS, "loaded_at"), KEY, FIRST_ARRIVAL)
+    return picked.join(target.select(*KEY), KEY, "left_anti").select(*DELTA_LOAD_COLUMNS)
+
+
+def _inserted_under(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows the daily loads insert if each file's watermark is given by ``marks``.
+
+    A key is inserted by its first file holding a line later than that
+    file's watermark, with that file's least (load time, line id) such line.
     """
-    counts = valid.groupBy("file_name").count().orderBy("file_name").collect()
-    chunks, current, size = [], [], 0
-    for row in counts:
-        if current and size + row["count"] > max_rows:
-            chunks.append(current)
-            current, size = [], 0
-        current.append(row["file_name"])
-        size += row["count"]
-    if current:
-        chunks.append(current)
-    return chunks
-
-
-def delta_load(spark: SparkSession, valid: DataFrame, store: TableStore, table: str = "feed_delta_target",
-               max_rows_per_chunk: int = 2_000_000) -> DataFrame:
-    """Replay the daily change-time delta loads, in file order, into an empty target.
-
-    Chunks of consecutive files are loaded one after another. For a chunk,
-    lines of keys already in the target are removed by an anti join (they can
-    never be inserted and never move the watermark); the remaining lines go
-    through ``replay_delta_files`` in one grouped-map task, bounded by
-    ``max_rows_per_chunk``; its rows are appended to the target and the new
-    watermark is read back as one value.
+    fresh = lines.join(marks, "file_name").where(
+        F.col("watermark").isNull() | (F.col("changed_at") > F.col("watermark")))
+    return keep_least(fresh.select(*DELTA_LOAD_COLUMNS, "loaded_at"), KEY, ["file_name", *FIRST_ARRIVAL])
+
+
+def _marks_after(files: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Watermark before each file: the greatest change time inserted by earlier files."""
+    per_file = inserted.groupBy("file_name").agg(F.max("changed_at").alias("__top"))
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return (files.join(per_file, "file_name", "left")
+            .select("file_name", F.max("__top").over(earlier).alias("watermark")))
+
+
+def delta_load(valid: DataFrame, max_passes: int | None = None) -> DataFrame:
+    """Every daily change-time delta load, in file order, from an empty target.
+
+    A file's watermark depends on what the earlier files inserted, and what a
+    file inserts depends on its watermark. The watermark of file f depends
+    only on files before f, so the recurrence has exactly one fixed point,
+    and iterating it from any start settles the first k files after k passes.
+    Each pass is one parallel plan over all lines (a broadcastable per-file
+    table joined to the lines, a per-key minimum, a per-file maximum and a
+    running maximum over the one-row-per-file table); the loop stops when a
+    pass leaves every watermark unchanged, which proves the result equals
+    loading the files one at a time. It starts from the greatest change time
+    of all earlier lines, an upper bound that typically settles in a few
+    passes. Only one number per pass (how many watermarks changed) reaches
+    the driver.
     """
-    lines = valid.select(*[f.name for f in DELTA_LOAD_SCHEMA.fields], "loaded_at").persist()
-    watermark = None
-    try:
-        for files in file_chunks(lines, max_rows_per_chunk):
-            chunk = lines.where(F.col("file_name").isin(files))
-            target = store.read(table, DELTA_LOAD_SCHEMA)
-            fresh = chunk.join(target.select(*KEY), KEY, "left_anti")
-            loaded = fresh.groupBy(F.lit(0).alias("__chunk")).applyInPandas(
-                _replayer(watermark), DELTA_LOAD_SCHEMA)
-            store.append(loaded, table)
-            top = store.read(table, DELTA_LOAD_SCHEMA).agg(F.max("changed_at")).first()[0]
-            watermark = pd.Timestamp(top) if top is not None else watermark
-    finally:
-        lines.unpersist()
-    return store.read(table, DELTA_LOAD_SCHEMA)
+    spark = valid.sparkSession
+    checkpoint_root(spark)
+    lines = valid.where(F.col("changed_at").isNotNull()).select(*DELTA_LOAD_COLUMNS, "loaded_at").checkpoint()
+    files = valid.select("file_name").distinct().checkpoint()
+    per_file = lines.groupBy("file_name").agg(F.max("changed_at").alias("__top"))
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (files.join(per_file, "file_name", "left")
+             .select("file_name", F.max("__top").over(earlier).alias("watermark")).checkpoint())
+    limit = max_passes or files.count() + 1
+    for _ in range(limit):
+        nxt = _marks_after(files, _inserted_under(lines, marks)).checkpoint()
+        changed = (nxt.alias("n").join(marks.alias("m"), "file_name")
+                   .where(~F.col("n.watermark").eqNullSafe(F.col("m.watermark"))).count())
+        marks = nxt
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("delta load watermarks did not settle")
+    return _inserted_under(lines, marks).select(*DELTA_LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -417,5 +385,12 @@ def run_feed_daily_profile_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_feed_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the daily delta loads into an empty stored target; return the target."""
     _, valid = _feed(spark, data_dir)
-    return delta_load(spark, valid, TableStore.for_session(spark))
+    store = TableStore.for_session(spark)
+    store.append(delta_load(valid), "feed_delta_target")
+    return store.read("feed_delta_target", delta_load_schema(valid))
+
+
+def delta_load_schema(valid: DataFrame):
+    return T.StructType([valid.schema[c] for c in DELTA_LOAD_COLUMNS])

@@ -214,7 +214,9 @@ def test_projection_of_short_series_repeats_last_value():
     assert np.all(out == 5.0)
 
 
-def test_replay_delta_files_matches_brute_force():
+def test_delta_load_matches_brute_force(spark):
+    from carbonlens.plans.feed import delta_load, load_delta_file
+
     rng = np.random.default_rng(5)
     n = 400
     base = pd.Timestamp("2023-01-01")
@@ -230,14 +232,16 @@ def test_replay_delta_files_matches_brute_force():
         "loaded_at": [base + pd.Timedelta(hours=int(f) * 24 + int(rng.integers(0, 5))) for f in files],
     })
     frame.loc[rng.choice(n, 10, replace=False), "changed_at"] = pd.NaT
-    got = feed_replay(frame)
-    want = brute_force_delta_load(frame)
-    assert sorted(got["record_id"].tolist()) == sorted(want)
-
-
-def feed_replay(frame):
-    from carbonlens.plans.feed import replay_delta_files
-    return replay_delta_files(frame, None)
+    want = sorted(brute_force_delta_load(frame))
+    lines = spark.createDataFrame(frame)
+    assert sorted(r["record_id"] for r in delta_load(lines).collect()) == want
+    target = lines.limit(0).select(*[c for c in lines.columns if c != "loaded_at"])
+    for name in sorted(frame["file_name"].unique()):
+        added = load_delta_file(target, lines.where(F.col("file_name") == name)).checkpoint()
+        target = target.unionByName(added.select(*target.columns)).cache()
+        again = load_delta_file(target, lines.where(F.col("file_name") == name))
+        assert again.count() == 0
+    assert sorted(r["record_id"] for r in target.collect()) == want
 
 
 def brute_force_delta_load(frame):
