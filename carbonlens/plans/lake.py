@@ -64,11 +64,28 @@ def run_lake_plants(spark: SparkSession, data_dir: str, store: TableStore | None
     return store.write_parquet(plants, "lake_plants")
 
 
+JOIN_COUNT_SQL = """
+WITH source_counts AS (
+  SELECT country AS k, count(*) AS n FROM {source} WHERE country IS NOT NULL GROUP BY country),
+energy_counts AS (
+  SELECT Country AS k, count(*) AS n FROM {energy} WHERE Country IS NOT NULL GROUP BY Country)
+SELECT CAST(coalesce(sum(s.n * e.n), 0) AS BIGINT) AS join_count
+FROM source_counts s JOIN energy_counts e ON s.k = e.k
+"""
+
+
 def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the source and energy tables, count their join on country, store the count."""
+    """Land the source and energy tables, count their join on country in SQL, store the count.
+
+    The landed folders are registered as temporary views (named for this run)
+    and the count is one SQL statement over them; it multiplies per-country
+    row counts instead of building the pairs.
+    """
     store = TableStore.for_session(spark)
     source = run_lake_source(spark, data_dir, store)
     energy = run_lake_energy(spark, data_dir, store)
-    source = source.withColumn("population", F.col("population").cast("double"))
-    counted = join_count(source, energy, "country", "Country")
+    tag = store.run.replace("-", "_")
+    source.withColumn("population", F.col("population").cast("double")).createOrReplaceTempView(f"lake_source_{tag}")
+    energy.createOrReplaceTempView(f"lake_energy_{tag}")
+    counted = spark.sql(JOIN_COUNT_SQL.format(source=f"lake_source_{tag}", energy=f"lake_energy_{tag}"))
     return store.write_parquet(counted, "warehouse_join_count")

@@ -18,7 +18,7 @@ from carbonlens.operators.reshape import dense_ids
 from carbonlens.operators.scan import number_within
 from carbonlens.plans.warehouse import ALL_SOURCES, SOURCES, WORLD, Warehouse, first_per_key, listed
 from carbonlens.sources import schemas
-from carbonlens.sources.store import CSV_OPTIONS, TableStore
+from carbonlens.sources.store import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, TableStore
 from carbonlens.sources.tables import RawTables
 
 MISSING_TEXT = "Sin datos"
@@ -330,8 +330,8 @@ def geo_extracts(datasets: dict[str, DataFrame], country_codes: DataFrame, store
     for dataset, df in datasets.items():
         tagged = tag_extracts(df, country_codes)
         path = store.new_version_path(f"extracts_{dataset}")
-        tagged.write.partitionBy("extract").options(**CSV_OPTIONS).csv(path)
-        written = store.spark.read.options(**CSV_OPTIONS).schema(tagged.schema).csv(path)
+        tagged.write.partitionBy("extract").options(**CSV_WRITE_OPTIONS).csv(path)
+        written = store.spark.read.options(**CSV_READ_OPTIONS).schema(tagged.schema).csv(path)
         summaries.append(written.groupBy(F.lit(dataset).alias("dataset"), "extract", "country").agg(
             F.count(F.lit(1)).alias("rows"), F.min("year").cast("int").alias("first_year"),
             F.max("year").cast("int").alias("last_year")))

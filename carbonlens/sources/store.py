@@ -21,7 +21,12 @@ from carbonlens.session import run_id, store_root
 # of leading or trailing spaces (Spark's writer trims by default), and an
 # empty string kept apart from null.
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+               "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
+# Writing marks an empty string as a quoted empty field and null as an empty
+# field, so other readers can keep them apart; Spark's CSV reader reads both
+# as null, which is why tables that need the difference are kept as Parquet.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = dict(CSV_OPTIONS)
 
 
 class TableStore:
@@ -71,7 +76,7 @@ class TableStore:
     def write_csv(self, df: DataFrame, name: str, single_file: bool = False) -> DataFrame:
         """A headed CSV folder; ``single_file`` only for bounded tables such as dimensions."""
         out = df.coalesce(1) if single_file else df
-        return self.replace_table(out, name, "csv", **CSV_OPTIONS)
+        return self.replace_table(out, name, "csv", **CSV_WRITE_OPTIONS)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append to this run's folder of ``name`` (an append-only table)."""

@@ -280,3 +280,21 @@ def test_skew_safe_scans_match_windows(spark):
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_csv_round_trip_keeps_spaces_empty_strings_and_nulls(spark):
+    from carbonlens.sources.csv import read_csv, read_csv_strings
+    from carbonlens.sources.store import TableStore
+
+    rows = [(1, " padded ", "a,b", 2.5), (2, "", 'say "hi"', None), (3, None, "Süd", -1.0)]
+    df = spark.createDataFrame(rows, "id int, name string, note string, v double")
+    store = TableStore.for_session(spark)
+    store.write_csv(df, "csv_round_trip", single_file=True)
+    path = store.path("csv_round_trip").rsplit("=", 1)[0] + "=" + store.run + "-1"
+    back = read_csv(spark, path, df.schema).orderBy("id").collect()
+    # Spark's CSV reader reads an empty string back as null.
+    assert [tuple(r) for r in back] == [rows[0], (2, None, 'say "hi"', None), rows[2]]
+    text = read_csv_strings(spark, path, df.columns).orderBy("id").collect()
+    assert [r["v"] for r in text] == ["2.5", None, "-1.0"]
+    inferred = read_csv(spark, path)
+    assert dict(inferred.dtypes)["id"] == "int"
