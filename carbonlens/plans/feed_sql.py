@@ -7,6 +7,7 @@ raw tables registered as views under their names.
 from __future__ import annotations
 
 from carbonlens.plans.warehouse import SOURCES
+from carbonlens.plans.warehouse_sql import BASE_CTES
 
 
 def _in(values: list[str]) -> str:
@@ -127,6 +128,16 @@ SELECT record_id, CAST(files AS INTEGER) AS files, first_file, last_file, versio
 FROM g WHERE files > 1
 """
 
+FEED_VS_WAREHOUSE_SQL = f"""
+WITH {BASE_CTES.strip()},
+{FEED_CTES.strip().split(chr(10), 2)[2]},
+cur AS ({FULL_LOAD_SQL[FULL_LOAD_SQL.index("SELECT country, year, source, consumption"):].strip()})
+SELECT c.country, c.year, c.source, c.co2emissions AS feed_co2, e.co2emissions AS warehouse_co2,
+       c.co2emissions - e.co2emissions AS difference,
+       coalesce(abs(c.co2emissions - e.co2emissions) > 1e-6 * greatest(1.0, abs(e.co2emissions)), true) AS differs
+FROM cur c JOIN emission_named e ON c.country = e.country AND c.year = e.year AND c.source = e.source
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "full_load": FULL_LOAD_SQL,
     "fact_upsert": FACT_UPSERT_SQL,
@@ -135,4 +146,5 @@ REFERENCE_SQL: dict[str, str] = {
     "late_rows_report": LATE_ROWS_REPORT_SQL,
     "feed_quarantine": FEED_QUARANTINE_SQL,
     "feed_replays": FEED_REPLAYS_SQL,
+    "feed_vs_warehouse": FEED_VS_WAREHOUSE_SQL,
 }

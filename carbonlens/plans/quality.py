@@ -416,3 +416,55 @@ def run_geo_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     datasets = {"energy_co2": wh.clean_energy_co2, "energy_wide": wh.clean_energy_wide}
     return geo_extracts(datasets, wh.country_codes, TableStore.for_session(spark))
+
+
+# ---------------------------------------------------------------- capacity and reconciliation
+
+def plant_capacity_by_fuel(plants_raw: DataFrame, aliases: DataFrame, countries: DataFrame,
+                           sources: DataFrame) -> DataFrame:
+    """Installed capacity per country and fuel, with each fuel's share of the country's capacity.
+
+    One plant per gppd_idnr; capacity is the repaired capacity_mw (negative
+    or unreadable values count as unknown); plants whose country or fuel has
+    no dimension row are left out.
+    """
+    p = distinct_plants(plants_raw).select("country_long", F.lower("primary_fuel").alias("fuel"),
+                                           repair_decimal(F.col("capacity_mw")).alias("__cap"))
+    p = names.canonicalize(p, "country_long", aliases, names.COUNTRY)
+    p = p.join(countries.selectExpr("country AS country_long"), "country_long", "left_semi")
+    p = p.join(F.broadcast(sources.selectExpr("source AS fuel")), "fuel", "left_semi")
+    per = p.groupBy(F.col("country_long").alias("country"), "fuel").agg(
+        F.count(F.lit(1)).alias("plants"),
+        F.sum(F.when(F.col("__cap") >= 0, F.col("__cap"))).alias("capacity_mw"))
+    totals = per.groupBy("country").agg(F.sum("capacity_mw").alias("__total"))
+    return per.join(totals, "country").select(
+        "country", "fuel", "plants", "capacity_mw",
+        ratio(F.lit(100.0) * F.col("capacity_mw"), F.col("__total")).alias("capacity_share_pct"))
+
+
+def feed_vs_warehouse(current: DataFrame, emission_named: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Keys in both the feed's current state and the warehouse emission fact, with their CO2 side by side.
+
+    ``differs`` is true when the two values are further apart than
+    ``tolerance`` relative to the larger of 1 and the warehouse value.
+    """
+    feed_rows = current.select("country", "year", "source", F.col("co2emissions").alias("feed_co2"))
+    wh_rows = emission_named.select("country", "year", "source", F.col("co2emissions").alias("warehouse_co2"))
+    both = feed_rows.join(wh_rows, ["country", "year", "source"])
+    diff = F.col("feed_co2") - F.col("warehouse_co2")
+    limit = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs("warehouse_co2"))
+    return both.select("country", "year", "source", "feed_co2", "warehouse_co2", diff.alias("difference"),
+                       F.coalesce(F.abs(diff) > limit, F.lit(True)).alias("differs"))
+
+
+def run_plant_capacity_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return plant_capacity_by_fuel(wh.raw.plants_raw, wh.aliases, wh.dim_country, wh.dim_source)
+
+
+def run_feed_vs_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carbonlens.plans.feed import latest_revision, valid_lines
+
+    wh = Warehouse(spark, data_dir)
+    current = latest_revision(valid_lines(wh.raw.energy_deltas, wh.country_codes, wh.aliases))
+    return feed_vs_warehouse(current, wh.emission_named())

@@ -204,6 +204,19 @@ SELECT dataset, extract, country, count(*) AS rows, CAST(min(year) AS INTEGER) A
 FROM x GROUP BY 1, 2, 3
 """)
 
+PLANT_CAPACITY_BY_FUEL_SQL = _with(f"""
+, p AS (SELECT DISTINCT ON (gppd_idnr) * FROM plants_raw),
+r AS (SELECT coalesce(a.canonical, p.country_long) AS country, lower(p.primary_fuel) AS fuel,
+             {_repair('p.capacity_mw')} AS cap
+      FROM p LEFT JOIN alias_c a ON p.country_long = a.alias),
+k AS (SELECT * FROM r WHERE country IN (SELECT country FROM dim_country) AND fuel IN (SELECT source FROM dim_source)),
+g AS (SELECT country, fuel, count(*) AS plants, sum(CASE WHEN cap >= 0 THEN cap END) AS capacity_mw
+      FROM k GROUP BY 1, 2)
+SELECT country, fuel, plants, capacity_mw,
+       100 * capacity_mw / NULLIF(sum(capacity_mw) OVER (PARTITION BY country), 0) AS capacity_share_pct
+FROM g
+""")
+
 REFERENCE_SQL: dict[str, str] = {
     "lake_energy": LAKE_ENERGY_SQL,
     "lake_source": LAKE_SOURCE_SQL,
@@ -221,4 +234,5 @@ REFERENCE_SQL: dict[str, str] = {
     "world_reconciliation": WORLD_RECONCILIATION_SQL,
     "source_total_check": SOURCE_TOTAL_CHECK_SQL,
     "geo_extracts": GEO_EXTRACTS_SQL,
+    "plant_capacity_by_fuel": PLANT_CAPACITY_BY_FUEL_SQL,
 }

@@ -64,6 +64,8 @@ JOBS = {
     "late_rows_report": feed.run_late_rows_report,
     "feed_quarantine": feed.run_feed_quarantine,
     "feed_replays": feed.run_feed_replays,
+    "plant_capacity_by_fuel": quality.run_plant_capacity_by_fuel,
+    "feed_vs_warehouse": quality.run_feed_vs_warehouse,
 }
 
 SQL = {**warehouse_sql.REFERENCE_SQL, **quality_sql.REFERENCE_SQL, **feed_sql.REFERENCE_SQL}
