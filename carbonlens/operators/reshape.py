@@ -48,7 +48,3 @@ def rank_desc(value: Column, partition_by: Sequence[str] = ()) -> Column:
     w = Window.partitionBy(*partition_by).orderBy(value.desc_nulls_last())
     return F.when(value.isNotNull(), F.rank().over(w)).cast("int")
 
-
-def year_grid(first: int, last: int) -> Column:
-    """An array column of the years ``first..last``, for ``explode``."""
-    return F.sequence(F.lit(first), F.lit(last))

@@ -23,7 +23,6 @@ groups are hash-partitioned explicitly so they are spread over all cores.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -606,7 +605,3 @@ def run_history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_time_split_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_split_backtest(spark, data_dir)
 
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    """Hold-out size for ``n`` rows."""
-    return math.ceil(n * fraction)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from carbonlens.plans.quality import CONTINENTS, PART_SOURCES
 from carbonlens.plans.warehouse import SOURCES
-from carbonlens.plans.warehouse_sql import BASE_CTES, PLAIN_DECIMAL_RE, _with
+from carbonlens.plans.warehouse_sql import PLAIN_DECIMAL_RE, _with
 from carbonlens.sources.schemas import PLANT_COLUMNS
 
 

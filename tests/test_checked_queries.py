@@ -140,3 +140,39 @@ def test_history_with_forecast_anchors_on_last_actual(spark, recipe):
         assert fc.iloc[0]["year"] == actual.iloc[-1]["year"]
         assert fc.iloc[0]["co2emissions"] == actual.iloc[-1]["co2emissions"]
         assert list(fc["year"].iloc[1:]) == list(range(2021, 2031))
+
+
+def test_warehouse_keys_unique_facts_resolve_and_rerun_is_identical(spark, small):
+    from carbonlens.plans.warehouse import Warehouse, build_warehouse
+    from carbonlens.sources.store import TableStore
+
+    store = TableStore.for_session(spark)
+    counts = {r["table_name"]: r["rows"] for r in build_warehouse(spark, small, store).collect()}
+    keys = {
+        "dim_country": ["idCountry"], "dim_source": ["idSource"], "dim_region": ["idRegion"],
+        "fact_emission": ["idCountry", "year", "idSource"], "fact_plant": ["idCountry", "namePlant"],
+        "fact_population": ["idCountry", "year"], "fact_source_country": ["idCountry", "year", "idSource"],
+        "fact_emission_region": ["idRegion", "year"], "fact_source_region": ["idRegion", "year", "idSource"],
+    }
+    first = {name: sorted(map(tuple, spark.table(store.qualified(name if name != "dim_country" else
+                                                                  "dim_country_table")).collect()), key=str)
+             for name in keys}
+    for name, key in keys.items():
+        table = spark.table(store.qualified(name if name != "dim_country" else "dim_country_table"))
+        assert table.count() == counts[name]
+        assert table.groupBy(*key).count().where("count > 1").count() == 0
+    dims = {"idCountry": "dim_country_table", "idSource": "dim_source", "idRegion": "dim_region",
+            "idPrimaryFuel": "dim_source"}
+    for name in [n for n in keys if n.startswith("fact_")]:
+        fact = spark.table(store.qualified(name))
+        for col, dim in dims.items():
+            if col in fact.columns:
+                dim_ids = spark.table(store.qualified(dim)).selectExpr(
+                    f"{'idSource' if col == 'idPrimaryFuel' else col} AS {col}")
+                assert fact.join(dim_ids, col, "left_anti").count() == 0, (name, col)
+    build_warehouse(spark, small, TableStore.for_session(spark))
+    again = {name: sorted(map(tuple, spark.table(store.qualified(name if name != "dim_country" else
+                                                                  "dim_country_table")).collect()), key=str)
+             for name in keys}
+    assert again == first
+    assert Warehouse.TABLES == list(keys)
