@@ -48,33 +48,41 @@ def with_canonical_names(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return names.canonicalize(df, "source", aliases, names.SOURCE, output="__source")
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
 def with_reasons(feed: DataFrame, country_codes: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each feed line with ``reasons``: the sorted list of rules it breaks."""
+    """Each feed line with ``reasons`` (the sorted rules it breaks) and ``__valid``.
+
+    The rules are one SQL select list over the line and its canonical names.
+    """
     df = with_canonical_names(feed, aliases)
-    codes = country_codes.select(F.col("country").alias("__listed"), F.lit(True).alias("__is_listed"))
-    df = df.join(codes, F.col("__country") == F.col("__listed"), "left")
-    known_country = F.col("__is_listed").isNotNull() | (F.col("__country") == WORLD)
+    codes = country_codes.selectExpr("country AS __listed", "true AS __is_listed")
+    df = df.join(codes, F.expr("__country = __listed"), "left")
+    known_country = f"(__is_listed IS NOT NULL OR __country = '{WORLD}')"
+    known_source = f"__source IN ({_sql_list(SOURCES)})"
     checks = {
-        "missing_changed_at": F.col("changed_at").isNull(),
-        "missing_country": F.col("country").isNull(),
-        "missing_source": F.col("source").isNull(),
-        "missing_year": F.col("year").isNull(),
-        "negative_value": F.coalesce((F.col("consumption") < 0) | (F.col("production") < 0), F.lit(False)),
-        "unknown_country": F.col("country").isNotNull() & ~known_country,
-        "unknown_source": F.col("source").isNotNull() & ~F.col("__source").isin(*SOURCES),
+        "missing_changed_at": "changed_at IS NULL",
+        "missing_country": "country IS NULL",
+        "missing_source": "source IS NULL",
+        "missing_year": "year IS NULL",
+        "negative_value": "coalesce(consumption < 0 OR production < 0, false)",
+        "unknown_country": f"country IS NOT NULL AND NOT {known_country}",
+        "unknown_source": f"source IS NOT NULL AND NOT coalesce({known_source}, false)",
     }
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())]))
-    key_ok = (F.col("country").isNotNull() & known_country & F.col("source").isNotNull()
-              & F.col("__source").isin(*SOURCES) & F.col("year").isNotNull())
-    return df.select(*feed.columns, "__country", "__source", reasons.alias("reasons"),
-                     F.coalesce(key_ok, F.lit(False)).alias("__valid"))
+    reasons = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in sorted(checks.items()))
+    valid = (f"coalesce(country IS NOT NULL AND {known_country} AND source IS NOT NULL AND {known_source} "
+             f"AND year IS NOT NULL, false)")
+    return df.selectExpr(*[names.quote(c) for c in feed.columns], "__country", "__source",
+                         f"array_compact(array({reasons})) AS reasons", f"{valid} AS __valid")
 
 
 def valid_lines(feed: DataFrame, country_codes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Valid lines with canonical country and source names (raw columns otherwise)."""
     df = with_reasons(feed, country_codes, aliases).where("__valid")
-    return df.select(*[F.col(f"__{c}").alias(c) if c in ("country", "source") else F.col(c)
-                       for c in feed.columns])
+    return df.selectExpr(*[f"__{c} AS {c}" if c in ("country", "source") else names.quote(c)
+                           for c in feed.columns])
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
