@@ -97,17 +97,6 @@ def latest_revision(valid: DataFrame) -> DataFrame:
     return keep_greatest(valid.select(*FACT, "loaded_at"), KEY, NEWEST).select(*FACT)
 
 
-def merge_newest(target: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert: insert new keys, replace a key's row when the delta's row is newer.
-
-    ``target`` and ``delta`` carry the fact columns plus ``loaded_at``. Newer
-    is decided on (changed_at, loaded_at, record_id), so merging the same
-    delta again, or merging deltas in another grouping, changes nothing.
-    """
-    cols = FACT + ["loaded_at"]
-    return keep_greatest(target.select(*cols).unionByName(delta.select(*cols)), KEY, NEWEST)
-
-
 def first_arrivals(valid: DataFrame) -> DataFrame:
     """One row per key: the line that arrived first (load time, then line id)."""
     return keep_least(valid.select(*FACT, "loaded_at", "file_name"), KEY, FIRST_ARRIVAL)
@@ -329,21 +318,41 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_session(spark).write_parquet(latest_revision(valid), "feed_current")
 
 
+def upsert_into_log(store: TableStore, log: str, delta: DataFrame) -> None:
+    """Merge ``delta`` into the append-only revision log ``log``.
+
+    Only rows newer than the key's stored revision are appended, so merging
+    the same delta again appends nothing. The stored revisions are looked up
+    with a semi join on the delta's keys; the log is partitioned by year, so
+    dynamic partition pruning keeps the scan to the years the delta touches.
+    """
+    cols = FACT + ["loaded_at"]
+    best = keep_greatest(delta.select(*cols), KEY, NEWEST)
+    stored = store.read(log, upsert_log_schema(delta)).join(best.select(*KEY), KEY, "left_semi")
+    current = stored.groupBy(*KEY).agg(F.max(F.struct(*[F.col(c) for c in NEWEST])).alias("__stored"))
+    newer = F.col("__stored").isNull() | (F.struct(*[F.col(c) for c in NEWEST]) > F.col("__stored"))
+    store.append(best.join(current, KEY, "left").where(newer).select(*cols), log, partition_by=["year"])
+
+
+def upsert_log_schema(valid: DataFrame) -> T.StructType:
+    return T.StructType([valid.schema[c] for c in FACT + ["loaded_at"]])
+
+
 def run_fact_upsert(spark: SparkSession, data_dir: str, files_per_merge: int = 366) -> DataFrame:
-    """Merge the files, in file order and in groups of ``files_per_merge``, into a stored fact.
+    """Merge the files, in file order and in groups of ``files_per_merge``, into the stored fact.
 
-    Each merge writes a new version of the fact. Because newer-wins is a
-    maximum, merging a group of files at once equals merging them one by one.
+    The fact is kept as an append-only revision log (a merge writes only
+    what changes) and read as the newest revision per key; the job ends by
+    writing that current table. Newer-wins is a maximum, so merging a group
+    of files at once equals merging them one by one.
     """
     _, valid = _feed(spark, data_dir)
     store = TableStore.for_session(spark)
     files = [r[0] for r in valid.select("file_name").distinct().orderBy("file_name").collect()]
-    cols = FACT + ["loaded_at"]
-    target = spark.createDataFrame([], T.StructType([valid.schema[c] for c in cols]))
     for i in range(0, len(files), files_per_merge):
-        delta = valid.where(F.col("file_name").isin(files[i:i + files_per_merge]))
-        target = store.replace_table(merge_newest(target, delta), "feed_upsert_target")
-    return target.select(*FACT)
+        upsert_into_log(store, "feed_upsert_log", valid.where(F.col("file_name").isin(files[i:i + files_per_merge])))
+    log = store.read("feed_upsert_log", upsert_log_schema(valid))
+    return store.write_parquet(latest_revision(log), "feed_upsert_target")
 
 
 def run_audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:

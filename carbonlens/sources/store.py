@@ -78,9 +78,12 @@ class TableStore:
         out = df.coalesce(1) if single_file else df
         return self.replace_table(out, name, "csv", **CSV_WRITE_OPTIONS)
 
-    def append(self, df: DataFrame, name: str) -> None:
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Append to this run's folder of ``name`` (an append-only table)."""
-        df.write.mode("append").parquet(self.path(name))
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
         self._appended.add(name)
 
     def read(self, name: str, schema) -> DataFrame:

@@ -176,3 +176,26 @@ def test_warehouse_keys_unique_facts_resolve_and_rerun_is_identical(spark, small
              for name in keys}
     assert again == first
     assert Warehouse.TABLES == list(keys)
+
+
+def test_upsert_log_merges_per_file_equal_one_merge_and_replays_add_nothing(spark, root):
+    from pyspark.sql import functions as F
+
+    from carbonlens.sources.store import TableStore
+
+    data_dir = os.path.join(root, "sf0.001")
+    _, valid = feed._feed(spark, data_dir)
+    files = [r[0] for r in valid.select("file_name").distinct().orderBy("file_name").limit(12).collect()]
+    lines = valid.where(F.col("file_name").isin(files))
+    store = TableStore.for_session(spark)
+    schema = feed.upsert_log_schema(valid)
+    for name in files:
+        feed.upsert_into_log(store, "one_by_one", lines.where(F.col("file_name") == name))
+    size = store.read("one_by_one", schema).count()
+    feed.upsert_into_log(store, "one_by_one", lines.where(F.col("file_name") == files[3]))
+    assert store.read("one_by_one", schema).count() == size
+    feed.upsert_into_log(store, "all_at_once", lines)
+    one = feed.latest_revision(store.read("one_by_one", schema)).collect()
+    once = feed.latest_revision(store.read("all_at_once", schema)).collect()
+    want = feed.latest_revision(lines).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, once)) == sorted(map(tuple, want))
