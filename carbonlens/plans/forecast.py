@@ -101,7 +101,7 @@ def sparse_countries(merged: DataFrame, threshold: float = SPARSE_THRESHOLD) ->
 # ---------------------------------------------------------------- imputation
 
 def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max_depth: int = 5,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, tolerance: float = 1e-3) -> DataFrame:
     """Fill nulls in ``columns`` by regressing each on the others, round after round.
 
     Start from the column means. In each round, every column with gaps gets
@@ -109,15 +109,17 @@ def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max
     on the rows where that column is observed against the other columns'
     current values; its predictions replace the missing cells. The trees of
     one round are independent, so they are fitted concurrently as separate
-    Spark jobs. Observed cells never change, and a tree predicts means of
-    observed values, so every filled cell lies within the column's observed
-    range. Each round ends with a checkpoint in the shared checkpoint folder,
-    which cuts the lineage.
+    Spark jobs. Rounds stop early once no filled cell moves by more than
+    ``tolerance`` times its column's observed range. Observed cells never
+    change, and a tree predicts means of observed values, so every filled
+    cell lies within the column's observed range. Each round ends with a
+    checkpoint in the shared checkpoint folder, which cuts the lineage.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     stats = df.agg(*[F.avg(c).alias(f"mean_{c}") for c in columns],
-                   *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"gaps_{c}") for c in columns]).first()
+                   *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"gaps_{c}") for c in columns],
+                   *[(F.max(c) - F.min(c)).alias(f"range_{c}") for c in columns]).first()
     todo = [c for c in columns if stats[f"gaps_{c}"] > 0]
     work = df.select(*[F.coalesce(F.col(c), F.lit(stats[f"mean_{c}"])).alias(c) if c in columns else F.col(c)
                        for c in df.columns],
@@ -137,8 +139,15 @@ def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max
         scored = work
         for c, others, model in fitted:
             scored = model.transform(VectorAssembler(inputCols=others, outputCol=f"__x_{c}").transform(scored))
+        moves = [F.when(F.col(f"__miss_{c}"), F.abs(F.col(f"__pred_{c}") - F.col(c))
+                        / F.lit(stats[f"range_{c}"] or 1.0)) for c in todo]
         work = scored.select(*[F.when(F.col(f"__miss_{x}"), F.col(f"__pred_{x}")).otherwise(F.col(x)).alias(x)
-                               if x in todo else F.col(x) for x in work.columns]).checkpoint()
+                               if x in todo else F.col(x) for x in work.columns],
+                             F.greatest(*moves, F.lit(0.0)).alias("__move")).checkpoint()
+        settled = work.agg(F.max("__move")).first()[0] <= tolerance
+        work = work.drop("__move")
+        if settled:
+            break
     return work.select(*df.columns)
 
 
