@@ -298,3 +298,23 @@ def test_csv_round_trip_keeps_spaces_empty_strings_and_nulls(spark):
     assert [r["v"] for r in text] == ["2.5", None, "-1.0"]
     inferred = read_csv(spark, path)
     assert dict(inferred.dtypes)["id"] == "int"
+
+
+def test_tree_imputation_beats_mean_fill(spark):
+    rng = np.random.default_rng(7)
+    n = 300
+    base = rng.uniform(0, 10, size=n)
+    frame = pd.DataFrame({"k": np.arange(n), "a": base, "b": 2 * base + rng.normal(0, 0.1, n),
+                          "c": base ** 2 + rng.normal(0, 0.5, n), "d": rng.normal(0, 1, n)})
+    hidden = rng.choice(n, 40, replace=False)
+    truth = frame.loc[hidden, "b"].to_numpy()
+    masked = frame.copy()
+    masked["b"] = masked["b"].astype(object)
+    masked.loc[hidden, "b"] = None
+    df = spark.createDataFrame(masked.astype({"b": float}))
+    filled = forecast.iterative_impute(df, ["a", "b", "c", "d"]).toPandas().set_index("k").loc[hidden, "b"]
+    mean_fill = np.nanmean(masked["b"].astype(float))
+    assert np.mean(np.abs(filled.to_numpy() - truth)) < 0.5 * np.mean(np.abs(mean_fill - truth))
+    observed = masked.drop(index=hidden)
+    kept = forecast.iterative_impute(df, ["a", "b", "c", "d"]).toPandas().set_index("k").loc[observed.index]
+    assert np.allclose(kept["b"].to_numpy(), observed["b"].astype(float).to_numpy())
