@@ -203,31 +203,31 @@ def source_outliers(valid: DataFrame, accuracy: int = 10000, k: float = 1.5) ->
                                                  "outliers")
 
 
-def _distinct_estimate(df: DataFrame, group: str, value: Column, name: str, exact_below: int) -> DataFrame:
-    """Approximate distinct count per group, made exact where the count is small.
+def daily_profile(feed: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+    """Per file: exact line count, approximate distinct countries and distinct keys.
 
-    HyperLogLog (``approx_count_distinct``) sizes every group; groups whose
-    estimate is under ``exact_below`` are recounted exactly, which touches
-    only small groups.
+    One aggregation gives the count and a HyperLogLog sketch of each distinct
+    count per file. Files whose estimate is under ``exact_below`` are counted
+    again exactly, so small counts are exact; only those small files are read
+    a second time.
     """
-    rows = df.select(group, value.alias("__v")).where(F.col("__v").isNotNull())
-    approx = rows.groupBy(group).agg(F.approx_count_distinct("__v", 0.01).alias("__approx"))
-    small = approx.where(F.col("__approx") < exact_below).select(group)
-    exact = (rows.join(small, group, "left_semi").groupBy(group)
-             .agg(F.count_distinct("__v").alias("__exact")))
-    return approx.join(exact, group, "left").select(
-        group, F.coalesce("__exact", "__approx").cast("long").alias(name))
-
-
-def daily_profile(feed: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Per file: exact line count, approximate distinct countries and keys."""
-    counts = feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
     key = F.when(F.col("country").isNotNull() & F.col("year").isNotNull() & F.col("source").isNotNull(),
                  F.struct("country", "year", "source"))
-    countries = _distinct_estimate(feed, "file_name", F.col("country"), "countries", exact_below)
-    keys = _distinct_estimate(feed, "file_name", key, "keys", exact_below)
-    return (counts.join(countries, "file_name", "left").join(keys, "file_name", "left")
-            .na.fill(0, ["countries", "keys"]).select("file_name", "rows", "countries", "keys"))
+    rows = feed.select("file_name", "country", key.alias("__key"))
+    approx = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("country", rsd).alias("__countries"),
+        F.approx_count_distinct("__key", rsd).alias("__keys"))
+    small = approx.where((F.col("__countries") < exact_below) | (F.col("__keys") < exact_below)).select("file_name")
+    exact = rows.join(small, "file_name", "left_semi").groupBy("file_name").agg(
+        F.count_distinct("country").alias("__exact_countries"), F.count_distinct("__key").alias("__exact_keys"))
+    out = approx.join(exact, "file_name", "left")
+    pick = {
+        "countries": F.when(F.col("__countries") < exact_below, F.col("__exact_countries"))
+        .otherwise(F.col("__countries")),
+        "keys": F.when(F.col("__keys") < exact_below, F.col("__exact_keys")).otherwise(F.col("__keys")),
+    }
+    return out.select("file_name", "rows", *[v.cast("long").alias(k) for k, v in pick.items()])
 
 
 # ---------------------------------------------------------------- change-time delta load
