@@ -39,6 +39,7 @@ def test_keep_greatest_counts_null_as_oldest(spark):
 
 
 def test_canonicalize_is_whole_cell_and_exact(spark):
+    # Names and aliases are made up for the test.
     aliases = spark.createDataFrame([("Timor", "Timor-Leste", "country"), ("natural_gas", "gas", "source")],
                                     "alias string, canonical string, domain string")
     df = spark.createDataFrame([("Timor",), ("Timor-Leste",), ("East Timor",), ("natural_gas",), (None,)],
@@ -286,6 +287,7 @@ def test_csv_round_trip_keeps_spaces_empty_strings_and_nulls(spark):
     from carbonlens.sources.csv import read_csv, read_csv_strings
     from carbonlens.sources.store import TableStore
 
+    # Rows made up for the test: spaces, commas, quotes, accents, empty and null text.
     rows = [(1, " padded ", "a,b", 2.5), (2, "", 'say "hi"', None), (3, None, "Süd", -1.0)]
     df = spark.createDataFrame(rows, "id int, name string, note string, v double")
     store = TableStore.for_session(spark)
