@@ -493,11 +493,13 @@ class Recipe:
     """The forecasting recipe over one data folder, with history up to ``last_year``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, last_year: int = LAST_HISTORY_YEAR,
-                 impute_rounds: int = 3):
+                 impute_rounds: int = 3, tier_last_year: int | None = None):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.last_year = last_year
         self.impute_rounds = impute_rounds
+        # Tiers use every year from 1980 unless a backtest cuts them at its split.
+        self.tier_last_year = tier_last_year
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, name: str, build) -> DataFrame:
@@ -511,7 +513,7 @@ class Recipe:
 
     def tiers(self) -> DataFrame:
         return self._memo("tiers", lambda: emission_share_tiers(
-            self.raw.co2_wide, self.raw.name_aliases, self.raw.country_codes, last_year=self.last_year))
+            self.raw.co2_wide, self.raw.name_aliases, self.raw.country_codes, last_year=self.tier_last_year))
 
     def model_rows(self) -> DataFrame:
         return self._memo("rows", lambda: model_rows(self.features(), self.tiers(), self.last_year).checkpoint())
@@ -530,7 +532,7 @@ class Recipe:
 def time_split_backtest(spark: SparkSession, data_dir: str, split_year: int = 2010,
                         horizon: int = HORIZON) -> DataFrame:
     """Refit the recipe on history up to ``split_year`` and score the next ``horizon`` years."""
-    recipe = Recipe(spark, data_dir, last_year=split_year)
+    recipe = Recipe(spark, data_dir, last_year=split_year, tier_last_year=split_year)
     actual = recipe.features().where((F.col("year") > split_year) & (F.col("year") <= split_year + horizon))
     actual = actual.select("country", "year", F.col(LABEL).alias("__actual"))
     base = recipe.features().where(F.col("year") == split_year).select("country", F.col(LABEL).alias("__base"))

@@ -199,3 +199,9 @@ def test_upsert_log_merges_per_file_equal_one_merge_and_replays_add_nothing(spar
     once = feed.latest_revision(store.read("all_at_once", schema)).collect()
     want = feed.latest_revision(lines).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, once)) == sorted(map(tuple, want))
+
+
+def test_model_tiers_are_the_share_tiers(spark, recipe):
+    models = {r["country"]: r["tier"] for r in recipe.models().collect()}
+    tiers = {r["country"]: r["tier"] for r in forecast.run_emission_share_tiers(spark, recipe.raw.data_dir).collect()}
+    assert models and all(tiers.get(c, 3) == t for c, t in models.items())
