@@ -78,7 +78,7 @@ def append_changed(batch: DataFrame, target_path: str) -> None:
 
 def ingest_feed(spark: SparkSession, feed_dir: str, country_codes: DataFrame, aliases: DataFrame,
                 target_path: str, checkpoint_path: str, keep: str = "first",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Stream every feed file now in ``feed_dir`` into the target; return the current table.
 
     ``keep`` is ``"first"`` (the first arrival of each key wins; later
@@ -86,7 +86,10 @@ def ingest_feed(spark: SparkSession, feed_dir: str, country_codes: DataFrame, al
     lines never replace newer ones). The query runs with an available-now
     trigger, so it processes what is there in as many micro-batches as
     ``max_files_per_trigger`` asks for, commits, and stops; running it again
-    with the same checkpoint picks up only new files.
+    with the same checkpoint picks up only new files. ``state_partitions``
+    sets the number of state-store partitions for a new checkpoint (the
+    session's shuffle partitions otherwise); a restarted query keeps the
+    number its checkpoint recorded.
     """
     reader = spark.readStream.schema(schemas.ENERGY_DELTAS)
     if max_files_per_trigger:
@@ -97,8 +100,16 @@ def ingest_feed(spark: SparkSession, feed_dir: str, country_codes: DataFrame, al
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_changed(batch, target_path)
 
-    query = (changed.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    writer = (changed.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # The query copies the session's settings when it starts.
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return current_table(spark, target_path, keep)
 
