@@ -320,3 +320,24 @@ def test_tree_imputation_beats_mean_fill(spark):
     observed = masked.drop(index=hidden)
     kept = forecast.iterative_impute(df, ["a", "b", "c", "d"]).toPandas().set_index("k").loc[observed.index]
     assert np.allclose(kept["b"].to_numpy(), observed["b"].astype(float).to_numpy())
+
+
+def test_extend_dim_country_keeps_ids_and_numbers_new_members(spark):
+    from carbonlens.plans.warehouse import extend_dim_country
+
+    # Country names, codes and aliases made up for the test.
+    previous = spark.createDataFrame([(0, "AAA", "Alpha"), (1, None, "Beta"), (5, "CCC", "Gamma")],
+                                     "idCountry int, iso_code string, country string")
+    wide = spark.createDataFrame([("Alpha", "ZZZ"), ("Beta", "BBB"), ("Gamma", "CCC"), ("Republic of Delta", "DDD"),
+                                  ("Epsilon", None), ("Unlisted", "UUU")], "country string, iso_code string")
+    codes = spark.createDataFrame([(c, None, "Asia") for c in ("Alpha", "Beta", "Gamma", "Delta", "Epsilon")],
+                                  "country string, iso_code string, continent string")
+    aliases = spark.createDataFrame([("Republic of Delta", "Delta", "country")],
+                                    "alias string, canonical string, domain string")
+    out = {r["country"]: (r["idCountry"], r["iso_code"], r["is_new"])
+           for r in extend_dim_country(previous, wide, codes, aliases).collect()}
+    assert out == {"Alpha": (0, "AAA", False), "Beta": (1, None, False), "Gamma": (5, "CCC", False),
+                   "Delta": (6, "DDD", True), "Epsilon": (7, None, True)}
+    empty = previous.limit(0)
+    first = {r["country"]: r["idCountry"] for r in extend_dim_country(empty, wide, codes, aliases).collect()}
+    assert first == {"Alpha": 0, "Beta": 1, "Delta": 2, "Epsilon": 3, "Gamma": 4}
