@@ -205,3 +205,16 @@ def test_model_tiers_are_the_share_tiers(spark, recipe):
     models = {r["country"]: r["tier"] for r in recipe.models().collect()}
     tiers = {r["country"]: r["tier"] for r in forecast.run_emission_share_tiers(spark, recipe.raw.data_dir).collect()}
     assert models and all(tiers.get(c, 3) == t for c, t in models.items())
+
+
+def test_quarantines_split_inputs_into_good_and_bad(spark, small):
+    from carbonlens.sources.tables import RawTables
+
+    raw = RawTables(spark, small)
+    bad = quality.run_quarantine_rows(spark, small).count()
+    good = spark.table("carbonlens.plants_clean").count()
+    assert good + bad == raw.plants_raw.select("gppd_idnr").distinct().count()
+    assert spark.table("carbonlens.plants_quarantine").where("size(reasons) = 0").count() == 0
+    bad_lines = feed.run_feed_quarantine(spark, small).count()
+    good_lines = spark.table("carbonlens.feed_good").count()
+    assert good_lines + bad_lines == raw.energy_deltas.select("file_name", "record_id").distinct().count()
