@@ -341,3 +341,11 @@ def test_extend_dim_country_keeps_ids_and_numbers_new_members(spark):
     empty = previous.limit(0)
     first = {r["country"]: r["idCountry"] for r in extend_dim_country(empty, wide, codes, aliases).collect()}
     assert first == {"Alpha": 0, "Beta": 1, "Delta": 2, "Epsilon": 3, "Gamma": 4}
+
+
+def test_normalize_names_fails_on_collision(spark):
+    df = spark.createDataFrame([(1, 2)], "fooBar int, foo_bar int")
+    with pytest.raises(ValueError, match="foo_bar"):
+        quality.name_mapping({"t": df})
+    ok = spark.createDataFrame([(1, 2)], "idCountry int, CO2_emission int")
+    assert [r[3] for r in quality.name_mapping({"t": ok})] == ["id_country", "co2_emission"]
