@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carbonlens.llm.language_id import fit_network, identify_language
 from carbonlens.llm.minhash_dedup import near_duplicates
+from carbonlens.llm.mixing import mix_sources
 from carbonlens.llm.packing import pack
+from carbonlens.llm.quality_classifier import fit_classifier, score_quality
 from carbonlens.llm.quality_rules import apply_quality_rules
 from carbonlens.llm.shared import fold, read_table, sampled_per_class
 from carbonlens.llm.token_counts import count_tokens
@@ -29,6 +32,28 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_per_class(good, "quality", "doc_id", TRUSTED_DOCUMENTS).select("doc_id")
 
 
+def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out of the training."""
+    documents, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 5) == 0
+    model = fit_classifier(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of the training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    network = fit_network(documents.where(~held_out))
+    return identify_language(documents.select("doc_id", "text"), network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150% of the corpus takes from every document."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), F.array("source"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

@@ -50,8 +50,8 @@ def sampled_per_class(rows: DataFrame, label: str, id_column: str, per_class: in
     """
     hashed = (F.xxhash64(F.col(id_column).cast("string"), F.lit(17)) % 1_000_000 + 1_000_000) % 1_000_000
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
-    share = counts.select(F.col(label).alias("_label"), (F.lit(1_000_000.0) * per_class / F.col("count")).alias("_share"))
-    return rows.join(F.broadcast(share), F.col(label) == F.col("_label")).where(hashed < F.col("_share")).drop("_label", "_share")
+    share = counts.select(label, (F.lit(1_000_000.0) * per_class / F.col("count")).alias("_share"))
+    return rows.join(F.broadcast(share), label).where(hashed < F.col("_share")).drop("_share")
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
