@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carbonlens.llm.html_text import extract_text, fit_field
 from carbonlens.llm.language_id import fit_network, identify_language
 from carbonlens.llm.minhash_dedup import near_duplicates
 from carbonlens.llm.mixing import mix_sources
@@ -18,6 +19,7 @@ from carbonlens.llm.shared import fold, read_table, sampled_per_class
 from carbonlens.llm.token_counts import count_tokens
 from carbonlens.llm.tokens import tokenizer_path
 from carbonlens.llm.url_filter import judge_urls
+from carbonlens.llm.vector_dedup import near_vectors
 from carbonlens.session import checkpoint_root, run_id
 
 TRUSTED_DOCUMENTS = 50_000   # at most about so many ids are broadcast
@@ -77,6 +79,17 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("content")
 
 
+def run_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding with a cosine of 0.9 or more to another."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def run_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), fit_field())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
     pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)
