@@ -155,8 +155,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> D
     per candidate.
     """
     pairs = stored(pairs.select("a", "b", F.pmod("a", F.lit(blocks)).alias("i"), F.pmod("b", F.lit(blocks)).alias("j")), "pairs")
-    needed = (pairs.select(F.col("i").alias("k"), F.col("j").alias("l"), F.explode(F.array("a", "b")).alias("node"))
-              .distinct().join(sets, "node"))
+    sides = [pairs.select(F.col("i").alias("k"), F.col("j").alias("l"), F.col(side).alias("node")).distinct() for side in "ab"]
+    needed = sides[0].union(sides[1]).distinct().join(sets, "node")
     return pairs.groupBy("i", "j").cogroup(needed.groupBy("k", "l")).applyInPandas(_confirm(percent), "a long, b long")
 
 
