@@ -12,8 +12,8 @@ joined to a running sum over the (small) table of files, and the audit trail
 is a per-key window over the key's own revisions.
 
 The change-time delta load is the exception: which lines a file contributes
-depends on the target's greatest change time after all earlier files. It is
-replayed in file order over bounded chunks of files; see ``delta_load``.
+depends on the target's greatest change time after all earlier files; see
+``delta_load``.
 """
 
 from __future__ import annotations
@@ -177,9 +177,9 @@ def replays(feed: DataFrame) -> DataFrame:
     per_id = feed.groupBy("record_id").agg(
         F.count_distinct("file_name").cast("int").alias("files"),
         F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
-        F.count_distinct(content).alias("__versions"))
+        F.min(content).eqNullSafe(F.max(content)).alias("identical"))
     return per_id.where(F.col("files") > 1).select(
-        "record_id", "files", "first_file", "last_file", (F.col("__versions") == 1).alias("identical"))
+        "record_id", "files", "first_file", "last_file", "identical")
 
 
 def source_outliers(valid: DataFrame, accuracy: int = 10000, k: float = 1.5) -> DataFrame:
@@ -196,38 +196,26 @@ def source_outliers(valid: DataFrame, accuracy: int = 10000, k: float = 1.5) ->
     iqr = F.col("q3") - F.col("q1")
     fences = fences.select("*", (F.col("q1") - k * iqr).alias("lower_fence"),
                            (F.col("q3") + k * iqr).alias("upper_fence"))
-    counted = values.join(fences.select("source", "lower_fence", "upper_fence"), "source").groupBy("source").agg(
+    # Valid lines have one of the 18 fixed source names, so the fences are at most 18 rows.
+    counted = values.join(F.broadcast(fences.select("source", "lower_fence", "upper_fence")), "source").groupBy("source").agg(
         F.count(F.when((F.col("consumption") < F.col("lower_fence"))
                        | (F.col("consumption") > F.col("upper_fence")), 1)).alias("outliers"))
     return fences.join(counted, "source").select("source", "rows", "q1", "q3", "lower_fence", "upper_fence",
                                                  "outliers")
 
 
-def daily_profile(feed: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def daily_profile(feed: DataFrame, log2_size: int = 14) -> DataFrame:
     """Per file: exact line count, approximate distinct countries and distinct keys.
 
-    One aggregation gives the count and a HyperLogLog sketch of each distinct
-    count per file. Files whose estimate is under ``exact_below`` are counted
-    again exactly, so small counts are exact; only those small files are read
-    a second time.
+    One aggregation with a sketch for each distinct count. Sketches of
+    2**``log2_size`` registers are as good as exact for small counts and stay
+    within about 2% for large ones, so files of every size are treated alike.
+    Keys with a null part are not counted.
     """
-    key = F.when(F.col("country").isNotNull() & F.col("year").isNotNull() & F.col("source").isNotNull(),
-                 F.struct("country", "year", "source"))
-    rows = feed.select("file_name", "country", key.alias("__key"))
-    approx = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("country", rsd).alias("__countries"),
-        F.approx_count_distinct("__key", rsd).alias("__keys"))
-    small = approx.where((F.col("__countries") < exact_below) | (F.col("__keys") < exact_below)).select("file_name")
-    exact = rows.join(small, "file_name", "left_semi").groupBy("file_name").agg(
-        F.count_distinct("country").alias("__exact_countries"), F.count_distinct("__key").alias("__exact_keys"))
-    out = approx.join(exact, "file_name", "left")
-    pick = {
-        "countries": F.when(F.col("__countries") < exact_below, F.col("__exact_countries"))
-        .otherwise(F.col("__countries")),
-        "keys": F.when(F.col("__keys") < exact_below, F.col("__exact_keys")).otherwise(F.col("__keys")),
-    }
-    return out.select("file_name", "rows", *[v.cast("long").alias(k) for k, v in pick.items()])
+    whole = F.col("country").isNotNull() & F.col("year").isNotNull() & F.col("source").isNotNull()
+    hashed = {"countries": F.when(F.col("country").isNotNull(), F.xxhash64("country")), "keys": F.when(whole, F.xxhash64(*KEY))}
+    return feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), *[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, log2_size)), F.lit(0)).cast("long").alias(k) for k, v in hashed.items()])
 
 
 # ---------------------------------------------------------------- change-time delta load
@@ -359,8 +347,9 @@ def run_audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the upsert, appended to an audit table beside the target."""
     _, valid = _feed(spark, data_dir)
     store = TableStore.for_session(spark)
-    store.append(audit_changes(valid), "feed_audit")
-    return store.read("feed_audit", audit_changes(valid).schema)
+    changes = audit_changes(valid)
+    store.append(changes, "feed_audit")
+    return store.read("feed_audit", changes.schema)
 
 
 def run_load_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ groups are hash-partitioned explicitly so they are spread over all cores.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -100,7 +101,7 @@ def sparse_countries(merged: DataFrame, threshold: float = SPARSE_THRESHOLD) ->
 
 # ---------------------------------------------------------------- imputation
 
-def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max_depth: int = 5,
+def iterative_impute(df: DataFrame, columns: list[str], max_depth: int = 5,
                      seed: int = 42, tolerance: float = 1e-3) -> DataFrame:
     """Fill nulls in ``columns`` by regressing each on the others, round after round.
 
@@ -109,8 +110,9 @@ def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max
     on the rows where that column is observed against the other columns'
     current values; its predictions replace the missing cells. The trees of
     one round are independent, so they are fitted concurrently as separate
-    Spark jobs. Rounds stop early once no filled cell moves by more than
-    ``tolerance`` times its column's observed range. Observed cells never
+    Spark jobs. Rounds end once no filled cell moves by more than
+    ``tolerance`` times its column's observed range, or once the largest move
+    no longer shrinks; the log says which. Observed cells never
     change, and a tree predicts means of observed values, so every filled
     cell lies within the column's observed range. Each round ends with a
     checkpoint in the shared checkpoint folder, which cuts the lineage.
@@ -133,7 +135,8 @@ def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max
                                        featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed)
         return c, others, forest.fit(assembled.where(~F.col(f"__miss_{c}")))
 
-    for _ in range(max_rounds if todo else 0):
+    largest = None
+    while todo:
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
             fitted = list(pool.map(fit, todo))
         scored = work
@@ -144,20 +147,21 @@ def iterative_impute(df: DataFrame, columns: list[str], max_rounds: int = 3, max
         work = scored.select(*[F.when(F.col(f"__miss_{x}"), F.col(f"__pred_{x}")).otherwise(F.col(x)).alias(x)
                                if x in todo else F.col(x) for x in work.columns],
                              F.greatest(*moves, F.lit(0.0)).alias("__move")).checkpoint()
-        settled = work.agg(F.max("__move")).first()[0] <= tolerance
+        before, largest = largest, work.agg(F.max("__move")).first()[0]
         work = work.drop("__move")
-        if settled:
+        if largest is None or largest <= tolerance or (before is not None and largest >= before):
+            logging.getLogger(__name__).info("imputation ended: largest move %s after %s (settled at %s)", largest, before, tolerance)
             break
     return work.select(*df.columns)
 
 
-def feature_table(raw: RawTables, max_rounds: int = 3) -> DataFrame:
+def feature_table(raw: RawTables) -> DataFrame:
     """The imputed feature table: one row per modelled country and year."""
     merged = merged_features(co2_panel(raw.co2_wide, raw.name_aliases, raw.country_codes),
                              energy_totals(raw.energy_co2, raw.name_aliases, raw.country_codes))
     kept = sparse_countries(merged).where(~F.col("excluded")).select("country")
     rows = merged.join(kept, "country", "left_semi")
-    return iterative_impute(rows, IMPUTED, max_rounds=max_rounds).select(*FEATURE_COLUMNS)
+    return iterative_impute(rows, IMPUTED).select(*FEATURE_COLUMNS)
 
 
 def modelled_countries(features: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -493,11 +497,10 @@ class Recipe:
     """The forecasting recipe over one data folder, with history up to ``last_year``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, last_year: int = LAST_HISTORY_YEAR,
-                 impute_rounds: int = 3, tier_last_year: int | None = None):
+                 tier_last_year: int | None = None):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.last_year = last_year
-        self.impute_rounds = impute_rounds
         # Tiers use every year from 1980 unless a backtest cuts them at its split.
         self.tier_last_year = tier_last_year
         self._cache: dict[str, DataFrame] = {}
@@ -509,7 +512,7 @@ class Recipe:
 
     def features(self) -> DataFrame:
         """The imputed feature table, checkpointed once per recipe."""
-        return self._memo("features", lambda: feature_table(self.raw, self.impute_rounds).checkpoint())
+        return self._memo("features", lambda: feature_table(self.raw).checkpoint())
 
     def tiers(self) -> DataFrame:
         return self._memo("tiers", lambda: emission_share_tiers(

@@ -39,10 +39,6 @@ def build_session(master: str | None = None, app_name: str = "carbonlens",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Task outputs are moved at task commit, not one by one at job commit.
-        # Partial output of a failed job is never read: the store registers a
-        # folder as current only after its write succeeded.
-        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
