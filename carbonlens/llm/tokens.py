@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 #: White space as the tokenizers' patterns see it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or a run of white space up to the next word's own space.
 SPACED_WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LATIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]*)([.,|!?;:]*)")
-PIECES_KEPT = 400_000
+PIECES_KEPT = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,9 +56,12 @@ class PieceEncoder:
         found = LATIN_WORD.fullmatch(piece)
         if not found:
             return None
-        ids = [token.id for part in found.groups() if part for token in self.tokenizer.model.tokenize(
-            part.lower().encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes()
+        word, marks = found[1].lower(), found[2]
+        for part in (word, marks):
+            if part and part not in self.known:
+                ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
+                self.known[part] = array("I", ids).tobytes()
+        return self.known.get(word, b"") + self.known.get(marks, b"")
 
     def _learn(self, new: list[str]) -> None:
         if not self.keeps_space:
@@ -67,7 +69,7 @@ class PieceEncoder:
             self.known.update((piece, ids) for piece, ids in direct.items() if ids is not None)
             new = [piece for piece, ids in direct.items() if ids is None]
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self.known[piece] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
