@@ -19,5 +19,6 @@ def test_each_stage_keeps_its_promise(spark, root):
             assert docs.columns == columns, name
         if number < 3:
             assert docs.join(before, "doc_id", "left_anti").where("doc_id is not null").count() == 0, name
-    assert docs.agg({"length": "sum"}).first()[0] == docs.select("doc_id", "start", "length").agg({"length": "sum"}).first()[0]
+    lengths = [r[1] for r in docs.groupBy("sequence_id").agg({"length": "sum"}).collect()]
+    assert sum(length != 4096 for length in lengths) <= 1 and max(lengths) <= 4096
     assert {"ids", "sequence_id", "offset"} <= set(docs.columns)
