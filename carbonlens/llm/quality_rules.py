@@ -101,5 +101,8 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, id_column: str
     total = F.aggregate("_words", F.lit(0.0), lambda sum_, word: sum_ + sum(F.get(ratios, bucket) for bucket in gram_buckets(word)))
     scored = with_counts(with_words(documents, text_column).withColumn("ratio", total), text_column).drop("_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (scored.withColumn("ratio", F.col("ratio") / F.greatest(2 * F.col("n_words"), F.lit(1)))
-            .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))
+    judged = (scored.withColumn("ratio", F.col("ratio") / F.greatest(2 * F.col("n_words"), F.lit(1)))
+              .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))
+    # A filter on a generator's output stays above it. On plain columns, it would move
+    # below the counts and evaluate them all again for each mention.
+    return judged.withColumn("_verdict", F.explode(F.array("kept"))).withColumn("kept", F.col("_verdict")).drop("_verdict")
