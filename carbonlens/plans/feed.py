@@ -237,6 +237,28 @@ def load_delta_file(target: DataFrame, lines: DataFrame) -> DataFrame:
     return picked.join(target.select(*KEY), KEY, "left_anti").select(*DELTA_LOAD_COLUMNS)
 
 
+LOAD_LOG = "file_name string, rows_read long, rows_valid long, rows_inserted long, table_rows long"
+
+
+def load_daily_file(store: TableStore, feed: DataFrame, valid: DataFrame, file_name: str,
+                    target: str = "feed_daily_target", log: str = "feed_daily_log") -> None:
+    """Load one delta file into the stored target and add its line to the load log.
+
+    ``store`` names the history that the daily loads extend. A file in the log
+    is not loaded again. If a load stops between the two writes, the next try
+    appends nothing more to the target and counts what the first one inserted.
+    """
+    of_file, schema = F.col("file_name") == file_name, delta_load_schema(valid)
+    if not store.read(log, LOAD_LOG).where(of_file).isEmpty():
+        return
+    store.append(load_delta_file(store.read(target, schema), valid.where(of_file)), target)
+    read = feed.where(of_file).agg(F.count("*").alias("rows_read"))
+    ok = valid.where(of_file).agg(F.count("*").alias("rows_valid"))
+    held = store.read(target, schema).agg(F.count_if(of_file).alias("rows_inserted"), F.count("*").alias("table_rows"))
+    entry = read.crossJoin(ok).crossJoin(held).withColumn("file_name", F.lit(file_name))
+    store.append(entry.select("file_name", "rows_read", "rows_valid", "rows_inserted", "table_rows").coalesce(1), log)
+
+
 def _inserted_under(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows the daily loads insert if each file's watermark is given by ``marks``.
 

@@ -6,12 +6,17 @@ catalog table at the new folder: the old definition is an external table, so
 dropping it touches no files. Readers go through ``spark.table(name)`` and so
 always see the latest complete version; a run that dies half way leaves the
 catalog pointing at the previous version.
+
+Append-only tables belong to a history. A store without one starts a history
+of its own, so a replay begins with empty tables. Stores opened with the same
+history, also in later sessions, extend the same tables.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens.session import run_id, store_root
@@ -32,22 +37,22 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS)
 class TableStore:
     """Versioned Parquet/CSV tables under one root, registered in the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "carbonlens"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "carbonlens", history: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.run = run_id()
-        self._appended: set[str] = set()
+        self.history = history or self.run
         self._versions: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, database: str = "carbonlens") -> "TableStore":
-        return cls(spark, store_root(spark), database)
+    def for_session(cls, spark: SparkSession, database: str = "carbonlens", history: str | None = None) -> "TableStore":
+        return cls(spark, store_root(spark), database, history)
 
     def path(self, name: str) -> str:
-        """This run's folder for the append-only table ``name``."""
-        return os.path.join(self.root, name, f"run={self.run}")
+        """The folder of the append-only table ``name`` in this store's history."""
+        return os.path.join(self.root, name, f"run={self.history}")
 
     def new_version_path(self, name: str) -> str:
         """A fresh folder for the next version of ``name`` written in this run."""
@@ -79,15 +84,17 @@ class TableStore:
         return self.replace_table(out, name, "csv", **CSV_WRITE_OPTIONS)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Append to this run's folder of ``name`` (an append-only table)."""
+        """Append to the append-only table ``name``."""
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._appended.add(name)
 
     def read(self, name: str, schema) -> DataFrame:
-        """This run's folder of an append-only table; empty before the first append."""
-        if name not in self._appended:
+        """All rows appended to ``name`` in this store's history; empty before the first append."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))

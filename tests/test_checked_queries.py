@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -201,6 +202,32 @@ def test_upsert_log_merges_per_file_equal_one_merge_and_replays_add_nothing(spar
     assert sorted(map(tuple, one)) == sorted(map(tuple, once)) == sorted(map(tuple, want))
 
 
+def test_daily_loads_extend_what_an_earlier_store_left(spark, root):
+    from pyspark.sql import functions as F
+
+    from carbonlens.sources.store import TableStore
+
+    raw, valid = feed._feed(spark, os.path.join(root, "sf0.001"))
+    files = [r[0] for r in raw.select("file_name").distinct().orderBy("file_name").limit(6).collect()]
+    raw, valid = (df.where(F.col("file_name").isin(files)).cache() for df in (raw, valid))
+    history = f"daily-{uuid.uuid4().hex}"
+    for some in (files[:3], files[2:]):  # the third file comes twice
+        store = TableStore.for_session(spark, history=history)
+        for name in some:
+            feed.load_daily_file(store, raw, valid, name)
+            feed.upsert_into_log(store, "daily_revisions", valid.where(F.col("file_name") == name))
+    store = TableStore.for_session(spark, history=history)
+    target = store.read("feed_daily_target", feed.delta_load_schema(valid)).collect()
+    assert sorted(map(str, target)) == sorted(map(str, feed.delta_load(valid).collect()))
+    log = store.read("feed_daily_log", feed.LOAD_LOG).orderBy("file_name").collect()
+    assert [r["file_name"] for r in log] == files
+    assert sum(r["rows_read"] for r in log) == raw.count() and sum(r["rows_valid"] for r in log) == valid.count()
+    assert sum(r["rows_inserted"] for r in log) == log[-1]["table_rows"] == len(target)
+    revisions = feed.latest_revision(store.read("daily_revisions", feed.upsert_log_schema(valid)))
+    assert sorted(map(str, revisions.collect())) == sorted(map(str, feed.latest_revision(valid).collect()))
+    assert TableStore.for_session(spark).read("feed_daily_log", feed.LOAD_LOG).isEmpty()
+
+
 def test_model_tiers_are_the_share_tiers(spark, recipe):
     models = {r["country"]: r["tier"] for r in recipe.models().collect()}
     tiers = {r["country"]: r["tier"] for r in forecast.run_emission_share_tiers(spark, recipe.raw.data_dir).collect()}
