@@ -199,3 +199,12 @@ def test_empty_tables(spark):
                quality_classifier.score_quality(none, quality_classifier.fit_classifier(none, labels)),
                near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_filter_on_the_quality_verdict_stays_above_the_counts(spark):
+    rows = spark.createDataFrame([(1, " ".join(made_up_words(1, 80))), (2, None)], "doc_id long, text string")
+    kept = apply_quality_rules(rows, rows.select("doc_id")).where("kept").select("doc_id")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if line.lstrip(" +-:").startswith("Filter")]
+    assert filters and not any("zip_with" in line or "aggregate(" in line for line in filters)
+    assert [r["doc_id"] for r in kept.collect()] == [1]
