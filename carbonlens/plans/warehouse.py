@@ -389,8 +389,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     wh.clean_energy_wide = wh.clean_energy_wide.persist()
     stored: dict[str, DataFrame] = {}
     try:
-        stored["dim_country"] = store.write_csv(wh.dim_country, "dim_country", single_file=True)
-        wh.dim_country = store.write_parquet(wh.dim_country, "dim_country_table")
+        wh.dim_country = stored["dim_country"] = store.write_parquet(wh.dim_country, "dim_country")
+        store.write_csv(wh.dim_country, "dim_country_csv", single_file=True)
         stored["dim_source"] = store.write_parquet(wh.dim_source, "dim_source")
         stored["dim_region"] = store.write_parquet(wh.dim_region, "dim_region")
         facts = {name: wh.table(name) for name in Warehouse.TABLES[3:]}

@@ -25,9 +25,9 @@ def run_clean_energy_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension, stored as one headed CSV file and as a table."""
     store = TableStore.for_session(spark)
-    dim = Warehouse(spark, data_dir).dim_country
-    store.write_csv(dim, "dim_country", single_file=True)
-    return store.write_parquet(dim, "dim_country_table").orderBy("country")
+    dim = store.write_parquet(Warehouse(spark, data_dir).dim_country, "dim_country")
+    store.write_csv(dim, "dim_country_csv", single_file=True)
+    return dim.orderBy("country")
 
 
 def _store_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,8 +4,8 @@ The feed arrives as files in a folder. A streaming aggregation keeps, in the
 state store, the best line seen so far for each (country, year, source) key:
 the first arrival (least load time, then line id) or the newest revision
 (change time, then load time, then line id). In update mode each micro-batch
-emits only the keys whose best line changed, and ``foreachBatch`` appends
-exactly those lines to an append-only target table.
+emits every key that received a line, and ``foreachBatch`` appends the best
+lines that the append-only target table does not hold yet.
 
 * The current table is the best line per key over the target, so it does not
   depend on how files are grouped into micro-batches or in which order they
@@ -46,7 +46,9 @@ def _read_target(spark: SparkSession, path: str) -> DataFrame:
     """The append-only target; empty before the first append."""
     try:
         return spark.read.schema(TARGET_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], TARGET_SCHEMA)
 
 

@@ -155,14 +155,13 @@ def test_warehouse_keys_unique_facts_resolve_and_rerun_is_identical(spark, small
         "fact_population": ["idCountry", "year"], "fact_source_country": ["idCountry", "year", "idSource"],
         "fact_emission_region": ["idRegion", "year"], "fact_source_region": ["idRegion", "year", "idSource"],
     }
-    first = {name: sorted(map(tuple, spark.table(store.qualified(name if name != "dim_country" else
-                                                                  "dim_country_table")).collect()), key=str)
+    first = {name: sorted(map(tuple, spark.table(store.qualified(name)).collect()), key=str)
              for name in keys}
     for name, key in keys.items():
-        table = spark.table(store.qualified(name if name != "dim_country" else "dim_country_table"))
+        table = spark.table(store.qualified(name))
         assert table.count() == counts[name]
         assert table.groupBy(*key).count().where("count > 1").count() == 0
-    dims = {"idCountry": "dim_country_table", "idSource": "dim_source", "idRegion": "dim_region",
+    dims = {"idCountry": "dim_country", "idSource": "dim_source", "idRegion": "dim_region",
             "idPrimaryFuel": "dim_source"}
     for name in [n for n in keys if n.startswith("fact_")]:
         fact = spark.table(store.qualified(name))
@@ -172,8 +171,7 @@ def test_warehouse_keys_unique_facts_resolve_and_rerun_is_identical(spark, small
                     f"{'idSource' if col == 'idPrimaryFuel' else col} AS {col}")
                 assert fact.join(dim_ids, col, "left_anti").count() == 0, (name, col)
     build_warehouse(spark, small, TableStore.for_session(spark))
-    again = {name: sorted(map(tuple, spark.table(store.qualified(name if name != "dim_country" else
-                                                                  "dim_country_table")).collect()), key=str)
+    again = {name: sorted(map(tuple, spark.table(store.qualified(name)).collect()), key=str)
              for name in keys}
     assert again == first
     assert Warehouse.TABLES == list(keys)

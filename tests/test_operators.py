@@ -349,3 +349,25 @@ def test_normalize_names_fails_on_collision(spark):
         quality.name_mapping({"t": df})
     ok = spark.createDataFrame([(1, 2)], "idCountry int, CO2_emission int")
     assert [r[3] for r in quality.name_mapping({"t": ok})] == ["id_country", "co2_emission"]
+
+
+def test_column_profile_counts_rows_and_non_nulls(spark):
+    from carbonlens.plans.quality import column_profile
+
+    tables = {"plants": spark.createDataFrame([("a", 1), (None, 2), ("a", None)], "`fuel type` string, mw int"),
+              "empty": spark.createDataFrame([], "year int")}
+    found = column_profile(tables).select("table_name", "column_name", "position", "row_count", "non_null").collect()
+    assert sorted(map(tuple, found)) == [("empty", "year", 1, 0, 0), ("plants", "fuel type", 1, 3, 2), ("plants", "mw", 2, 3, 2)]
+
+
+def test_sparse_countries_are_those_above_the_threshold(spark):
+    from carbonlens.plans.forecast import IMPUTED, sparse_countries
+
+    cells = len(IMPUTED)
+    full, hollow = (1.0,) * cells, (None,) * cells
+    rows = [("whole", *full), ("whole", *full), ("half", *full), ("half", *hollow), ("one gap", None, *full[1:])]
+    merged = spark.createDataFrame(rows, "country string, " + ", ".join(f"{c} double" for c in IMPUTED))
+    found = {r["country"]: (r["rows"], r["missing_share"], r["excluded"]) for r in sparse_countries(merged, 0.3).collect()}
+    assert found == {"whole": (2, 0.0, False), "half": (2, 0.5, True), "one gap": (1, pytest.approx(1 / cells), False)}
+    exactly = sparse_countries(merged.where("country = 'half'"), 0.5).first()
+    assert not exactly["excluded"]
