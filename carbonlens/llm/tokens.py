@@ -44,6 +44,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.keeps_space = keeps_space
         self.known: dict[str, bytes] = {}
         self.letters = _byte_letters()
@@ -51,17 +52,19 @@ class PieceEncoder:
     def pieces(self, text: str) -> list[str]:
         return SPACED_WORD.findall(text) if self.keeps_space else text.replace("\n", " ").split(" ")
 
+    def _part(self, part: str) -> bytes:
+        """Ids of a lower-case Latin-1 word or of a run of marks, straight from the model."""
+        if part not in self.known:
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            self.known[part] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return self.known[part]
+
     def _latin(self, piece: str) -> bytes | None:
-        """Ids of a Latin-1 word and the marks after it, straight from the model; None for other pieces."""
+        """Ids of a Latin-1 word and the marks after it; None for other pieces."""
+        if piece.isascii() and piece.isalpha():
+            return self._part(piece.lower())
         found = LATIN_WORD.fullmatch(piece)
-        if not found:
-            return None
-        word, marks = found[1].lower(), found[2]
-        for part in (word, marks):
-            if part and part not in self.known:
-                ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-                self.known[part] = array("I", ids).tobytes()
-        return self.known.get(word, b"") + self.known.get(marks, b"")
+        return found and b"".join(self._part(part) for part in (found[1].lower(), found[2]) if part)
 
     def _learn(self, new: list[str]) -> None:
         if not self.keeps_space:
