@@ -35,9 +35,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, also where a row is repeated."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, also where a row is repeated.
+
+    Documents are told apart by id and text, so different documents that share
+    an id, or have none, are judged each by its own text. A group keeps its
+    smallest id. The texts are shuffled once, for the join and the repeats.
+    """
+    # Every field can be null, as in what is read back; otherwise a cast of the key would cost a second shuffle.
+    unnamed, content = F.when(F.isnull("doc_id"), True), F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    row = docs.withColumn("_row", F.struct(unnamed.alias("unnamed"), "doc_id", content.alias("content")))
+    kept = near_duplicates(row, "_row").where("kept").select("_row")
+    return row.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
