@@ -22,3 +22,15 @@ def test_each_stage_keeps_its_promise(spark, root):
     lengths = [r[1] for r in docs.groupBy("sequence_id").agg({"length": "sum"}).collect()]
     assert sum(length != 4096 for length in lengths) <= 1 and max(lengths) <= 4096
     assert {"ids", "sequence_id", "offset"} <= set(docs.columns)
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    """Texts made up for this test: copies under several ids, and different texts that share an id or have none."""
+    copied = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame(
+        [(5, copied), (3, copied), (3, copied), (None, copied), (None, "a text without any id at all"), (7, "the first text under a shared id"),
+         (7, "some second words below that same number"), (8, None), (9, "")], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(3, copied), (None, "a text without any id at all"), (7, "the first text under a shared id"),
+         (7, "some second words below that same number"), (8, None), (9, "")], key=str)
