@@ -251,8 +251,9 @@ def project_series(years: np.ndarray, values: np.ndarray, seed: int, last_year:
 
     The network learns, on the series scaled to [0, 1], the change from the
     last value of each ten-year window to each of the next ten values, from
-    every window of consecutive years. Without any full window, or with
-    fewer than ``window`` values, the last value is repeated.
+    every window of consecutive years. Without any full window, or if the
+    ``window`` years up to ``last_year`` are not all there, the last value is
+    repeated: an older window would give values for other years.
     """
     order = np.argsort(years)
     years, values = years[order], values[order].astype(float)
@@ -261,7 +262,7 @@ def project_series(years: np.ndarray, values: np.ndarray, seed: int, last_year:
     if len(values) == 0:
         return np.full(horizon, np.nan)
     naive = np.full(horizon, values[-1])
-    if len(values) < window:
+    if len(values) < window or years[-1] != last_year or years[-window] != last_year - window + 1:
         return naive
     lo, hi = values.min(), values.max()
     scale = (hi - lo) or 1.0

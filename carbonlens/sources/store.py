@@ -2,10 +2,11 @@
 
 Every job run writes into fresh folders named by the run id, so a write never
 overwrites or deletes earlier data. "Replacing" a table means pointing the
-catalog table at the new folder: the old definition is an external table, so
-dropping it touches no files. Readers go through ``spark.table(name)`` and so
-always see the latest complete version; a run that dies half way leaves the
-catalog pointing at the previous version.
+catalog table at the new folder, in one step while its columns stay the same.
+Readers go through ``spark.table(name)`` and so always see the latest complete
+version; a run that dies half way leaves the catalog pointing at the previous
+version. Only a change of columns or format drops the old definition (never
+its files) before the new one is made.
 
 Append-only tables belong to a history. A store without one starts a history
 of its own, so a replay begins with empty tables. Stores opened with the same
@@ -64,10 +65,22 @@ class TableStore:
 
     def _register(self, name: str, path: str, fmt: str, df: DataFrame, options: dict) -> DataFrame:
         table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=path, source=fmt, schema=df.schema, **options)
+        if self._is_current_form(table, fmt, df):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path=path, source=fmt, schema=df.schema, **options)
         return self.spark.table(table)
 
+    def _is_current_form(self, table: str, fmt: str, df: DataFrame) -> bool:
+        """Whether ``table`` exists with the format and columns of ``df``."""
+        if not self.spark.catalog.tableExists(table):
+            return False
+        provider = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()
+        return (provider is not None and provider["data_type"].lower() == fmt
+                and self.spark.table(table).schema.simpleString() == df.schema.simpleString())
+
     def replace_table(self, df: DataFrame, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
         """Write ``df`` as this run's version of ``name`` and make it current."""
         path = self.new_version_path(name)

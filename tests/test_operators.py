@@ -371,3 +371,24 @@ def test_sparse_countries_are_those_above_the_threshold(spark):
     assert found == {"whole": (2, 0.0, False), "half": (2, 0.5, True), "one gap": (1, pytest.approx(1 / cells), False)}
     exactly = sparse_countries(merged.where("country = 'half'"), 0.5).first()
     assert not exactly["excluded"]
+
+
+def test_projection_of_a_history_that_ends_early_repeats_its_last_value():
+    years = np.arange(1970, 2016)
+    out = forecast.project_series(years, np.linspace(1.0, 9.0, len(years)), seed=3, last_year=2020)
+    assert out.tolist() == [9.0] * 10
+
+
+def test_replacing_a_table_moves_it_to_the_new_version_without_dropping_it(spark):
+    from carbonlens.sources.store import TableStore
+
+    store = TableStore.for_session(spark)
+    for fmt in ("parquet", "csv"):
+        name = f"swapped_{fmt}"
+        assert store.replace_table(spark.range(3), name, fmt).count() == 3
+        spark.sql(f"ALTER TABLE {store.qualified(name)} SET TBLPROPERTIES ('note' = 'same table')")
+        assert store.replace_table(spark.range(5), name, fmt).count() == 5
+        assert spark.table(store.qualified(name)).count() == 5
+        assert spark.sql(f"SHOW TBLPROPERTIES {store.qualified(name)} ('note')").first()["value"] == "same table"
+    wider = spark.range(2).selectExpr("id", "'x' AS label")
+    assert store.replace_table(wider, "swapped_parquet").columns == ["id", "label"]
