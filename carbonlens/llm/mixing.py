@@ -100,8 +100,9 @@ def mix_sources(documents: DataFrame, sources: Column, weight_cycle: tuple[float
     Adds ``size`` (words), ``source_size`` and ``target`` (sums over the
     document's sources) and ``taken``: whole passes, and for the one document
     of a group on which the group's supply ends, the words still missing.
-    Documents are taken in the order of a seeded hash of their id, so reruns
-    agree; rows with the same id share what falls to them by size.
+    Documents are taken in the order of a seeded hash of their id and text, so
+    reruns agree and documents that share an id, or have none, are taken one by
+    one; only exact copies share what falls to them, by size.
 
     Null or wordless texts have size 0 and are never taken. A document without
     any source is not taken. Input columns with the names of the new ones are
@@ -110,7 +111,7 @@ def mix_sources(documents: DataFrame, sources: Column, weight_cycle: tuple[float
     group = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))))
     documents = documents.withColumns({
         "size": word_count(F.col(text_column)), "_group": F.coalesce(F.to_json(group), F.lit("[]")),
-        "_order": F.xxhash64(F.col(id_column).cast("string"), F.lit(seed))})
+        "_order": F.xxhash64(F.col(id_column).cast("string"), F.col(text_column), F.lit(seed))})
     slim = stored(documents.select(group.alias("sources"), "_group", "_order", "size"), "sizes")
     rows = slim.groupBy("_group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).orderBy("_group").limit(MOST_GROUPS + 1).collect()
     if len(rows) > MOST_GROUPS:

@@ -19,7 +19,6 @@ from carbonlens.llm.minhash_dedup import near_duplicates
 from carbonlens.llm.mixing import mix_sources
 from carbonlens.llm.packing import pack
 from carbonlens.llm.quality_rules import apply_quality_rules
-from carbonlens.llm.shared import WORD
 from carbonlens.llm.tokens import tokenizer_path
 from carbonlens.session import checkpoint_root
 
@@ -49,13 +48,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents as the mix decides; a document taken in part keeps its first words."""
+    """Repeat or leave out whole documents as the mix decides.
+
+    The mix ends each source's supply inside a document. That document is
+    taken or left whole, whichever comes nearer to the source's target.
+    """
+    passes = F.round(F.col("taken") / F.col("size")).cast("int")
     mixed = mix_sources(docs, F.array("source")).where("taken > 0")
-    passes = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
-    words = F.col("taken") - (F.col("pass") - 1) * F.col("size")
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    taken = mixed.withColumn("pass", F.explode(passes)).withColumn("text", F.when(words < F.col("size"), part).otherwise(F.col("text")))
-    return taken.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return mixed.withColumn("pass", F.explode(F.array_repeat(F.lit(1), passes))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

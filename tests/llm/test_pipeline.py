@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
+from carbonlens.llm.mixing import weighted_targets
 
 
 def test_each_stage_keeps_its_promise(spark, root):
@@ -34,3 +36,14 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept), key=str) == sorted(
         [(3, copied), (None, "a text without any id at all"), (7, "the first text under a shared id"),
          (7, "some second words below that same number"), (8, None), (9, "")], key=str)
+
+
+def test_the_mix_takes_documents_whole_whatever_their_ids(spark):
+    """Texts made up for this test: no document of source b has an id, all of source c share one."""
+    rows = [({"a": n, "b": None, "c": 7}[source], f"{source}  text\tnumber {n} " + "word " * (n % 5), source) for source in "abc" for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(r["text"] for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert set(taken) <= {text for _, text, _ in rows}
+    size = {source: sum(len(text.split()) for _, text, s in rows if s == source) for source in "abc"}
+    for source, target in weighted_targets(size, {"a": 5, "b": 2, "c": 1}, 1.5, 2).items():
+        assert abs(sum(len(text.split()) * times for text, times in taken.items() if text[0] == source) - target) <= 5
