@@ -4,6 +4,10 @@ Each byte has a learned embedding. Filters of several widths slide over a
 window of bytes, the strongest response of each filter is kept, and a softmax
 layer turns these maxima into languages. A text is cut into windows of fixed
 length that cover it whole; their mean probabilities decide.
+
+A network can also learn to reject: it then sees made-up texts beside the real
+ones, in letters that form no language or in words of invented ones, and has
+one more output for them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,11 @@ TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 400, 4
 WINDOW, EMBEDDING, WIDTHS, FILTERS = 256, 6, (2, 3, 4), 12
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 UNKNOWN = "und"
+#: First letter and number of letters of the alphabets of made-up texts; Latin comes more often, as most look-alikes share it.
+ALPHABETS = [(0x61, 26), (0x61, 26), (0x61, 26), (0xDF, 33), (0x3B1, 25), (0x430, 32), (0x5D0, 27), (0x620, 43), (0x905, 53), (0xE01, 46),
+             (0x3041, 86), (0x4E00, 5000), (0xAC00, 5000)]
+#: Bytes from which on a text tells a language from noise; one in so many labelled texts sets the floor; the share of them that may lie below it.
+TELLING, HELD_OUT, BELOW_FLOOR = 40, 5, 0.005
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -30,14 +39,18 @@ def windows(text: bytes) -> np.ndarray:
 
 
 class ByteNetwork:
-    """Embedding, filters of several widths, max pooling, softmax."""
+    """Embedding, filters of several widths, max pooling, softmax.
+
+    With ``rejects`` the last output stands for no known language. A text is
+    rejected if the chances of all languages together are below ``floor``.
+    """
 
-    def __init__(self, languages: list[str], seed: int = 5):
-        random = np.random.default_rng(seed)
-        self.languages = languages
+    def __init__(self, languages: list[str], seed: int = 5, rejects: bool = False):
+        random, outputs = np.random.default_rng(seed), len(languages) + rejects
+        self.languages, self.floor = languages, 0.0
         self.weights = {"embedding": random.normal(0, 0.5, (256, EMBEDDING)).astype(np.float32),
-                        "out": np.zeros((FILTERS * len(WIDTHS), len(languages)), np.float32),
-                        "out_bias": np.zeros(len(languages), np.float32)}
+                        "out": np.zeros((FILTERS * len(WIDTHS), outputs), np.float32),
+                        "out_bias": np.zeros(outputs, np.float32)}
         for width in WIDTHS:
             scale = (2 / (width * EMBEDDING)) ** 0.5
             self.weights[f"filter{width}"] = random.normal(0, scale, (width, EMBEDDING, FILTERS)).astype(np.float32)
@@ -67,6 +80,13 @@ class ByteNetwork:
             found.append(softmax(np.maximum(hidden, 0) @ self.weights["out"] + self.weights["out_bias"]))
         return np.concatenate(found)
 
+    def answer(self, rows: np.ndarray) -> tuple[str, float]:
+        """Language of a text and its chance, from the probabilities of the text's windows."""
+        chances = rows.mean(axis=0)[:len(self.languages)]
+        if chances.sum() < self.floor:
+            return UNKNOWN, 0.0
+        return self.languages[int(chances.argmax())], float(min(chances.max(), 1.0))
+
     def _maxima(self, rows: np.ndarray, width: int) -> np.ndarray:
         tables = self.weights["embedding"] @ self.weights[f"filter{width}"]
         length = WINDOW - width + 1
@@ -113,23 +133,58 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=1, keepdims=True)
 
 
-def fit_network(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> ByteNetwork:
+def made_up(text: str, random: np.random.Generator) -> str:
+    """``text`` in no known language: its letters exchanged one for one, each drawn anew, or all characters shuffled."""
+    first, count = ALPHABETS[random.integers(len(ALPHABETS))]
+    kind = random.integers(3)
+    if kind == 0:
+        letters = sorted({c for c in text.lower() if c.isalpha()})
+        other = dict(zip(letters, map(chr, first + random.integers(0, count, len(letters)))))
+        return "".join(other[c] if c in other else other[c.lower()].upper() if c.lower() in other else c for c in text)
+    if kind == 1:
+        return "".join(chr(new) if c.isalpha() else c for c, new in zip(text, first + random.integers(0, count, len(text))))
+    return "".join(random.permutation(list(text)))
+
+
+def fit_network(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
+                rejects: bool = False) -> ByteNetwork:
     """Train on a bounded sample of the documents with a language.
 
     Each sampled text gives a few windows from all over it. Without any
     labelled text the network knows no language and answers ``und``.
+
+    With ``rejects`` the network also answers ``und`` for letter noise and for
+    languages that no document is labelled with. Labelled texts held out of the
+    training set the floor for that, so that nearly all of them stay above it.
+    Texts of a few letters are hardly ever rejected.
     """
     labelled = documents.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
     sample = sampled_per_class(labelled.select(id_column, text_column, language_column), language_column, id_column, TEXTS_PER_LANGUAGE)
     text = F.encode(text_column, "UTF-8")
     spread = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_TEXT - 1)), lambda i: F.substring(
         text, (F.greatest(F.length(text) - WINDOW, F.lit(0)) * i / (WINDOWS_PER_TEXT - 1)).cast("int") + 1, F.lit(WINDOW)))
-    rows = sample.select(F.col(language_column).alias("language"), F.explode(F.array_distinct(spread)).alias("bytes")).collect()
-    rows.sort(key=lambda row: (row["language"], row["bytes"]))
-    languages = sorted({row["language"] for row in rows})
-    network = ByteNetwork(languages)
+    texts = sorted((row["language"], [bytes(window) for window in row["windows"]]) for row in
+                   sample.select(F.col(language_column).alias("language"), F.array_distinct(spread).alias("windows")).collect())
+    languages, held_out = sorted({language for language, _ in texts}), []
+    if rejects:
+        # Counted within each language, so that one with few texts is learned from all of them.
+        of_language = [[cut for name, cut in texts if name == language] for language in languages]
+        held_out = [cut for cuts in of_language for cut in cuts[HELD_OUT - 1::HELD_OUT]]
+        texts = [(name, cut) for name, cuts in zip(languages, of_language) for i, cut in enumerate(cuts, 1) if i % HELD_OUT]
+    examples = sorted((language, window) for language, cut in texts for window in cut)
+    labels = [languages.index(language) for language, _ in examples]
+    rows = [windows(window)[0] for _, window in examples]
+    if rejects:
+        random = np.random.default_rng(7)
+        others = [made_up(window.decode("utf-8", "ignore"), random) for _, window in examples[::2] if len(window) >= TELLING]
+        rows += [windows(text.encode("utf-8"))[0] for text in others]
+        labels += [len(languages)] * len(others)
+    network = ByteNetwork(languages, rejects=rejects)
     if rows:
-        network.fit(np.concatenate([windows(bytes(row["bytes"]))[:1] for row in rows]), np.array([languages.index(row["language"]) for row in rows]))
+        network.fit(np.stack(rows), np.array(labels))
+    if held_out:
+        known = [network.probabilities(np.stack([windows(window)[0] for window in cut]))[:, :-1].sum(axis=1).mean() for cut in held_out]
+        network.floor = min(0.5, float(np.quantile(known, BELOW_FLOOR)))
     return network
 
 
@@ -145,8 +200,7 @@ def _identified(network: ByteNetwork):
                     cut = [windows(texts[i].encode("utf-8", "replace")) for i in known]
                     found, first = network.probabilities(np.concatenate(cut)), 0
                     for i, rows in zip(known, cut):
-                        mean = found[first:first + len(rows)].mean(axis=0)
-                        names[i], scores[i] = network.languages[int(mean.argmax())], float(min(mean.max(), 1.0))
+                        names[i], scores[i] = network.answer(found[first:first + len(rows)])
                         first += len(rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names), pa.array(scores, pa.float64())],
                                                  [*part.schema.names, "lang_pred", "lang_score"])
@@ -156,7 +210,8 @@ def _identified(network: ByteNetwork):
 def identify_language(documents: DataFrame, network: ByteNetwork, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every document, from its whole text.
 
-    A text without any letter, or a null one, is ``und`` with score 0.
+    A text without any letter, a null one, and one that the network rejects is
+    ``und`` with score 0.
     Repeated rows are judged alike; all other columns stay, but for earlier
     ones with the two new names, which are replaced. An empty table gives an
     empty result.

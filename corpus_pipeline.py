@@ -24,8 +24,14 @@ from carbonlens.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    return identify_language(docs, fit_network(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents in none of the languages that the labelled ones have: other languages, letter noise, texts without letters.
+
+    If no document has a language, none can be learned, and every text with a letter stays.
+    """
+    network = fit_network(docs, rejects=True)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_language(docs, network).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

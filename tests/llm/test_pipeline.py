@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from carbonlens.llm.mixing import weighted_targets
 
@@ -47,3 +49,15 @@ def test_the_mix_takes_documents_whole_whatever_their_ids(spark):
     size = {source: sum(len(text.split()) for _, text, s in rows if s == source) for source in "abc"}
     for source, target in weighted_targets(size, {"a": 5, "b": 2, "c": 1}, 1.5, 2).items():
         assert abs(sum(len(text.split()) * times for text, times in taken.items() if text[0] == source) - target) <= 5
+
+
+def test_the_network_decides_which_languages_stay(spark, root):
+    """Noise and foreign texts made up for this test go, labelled documents stay; without any label all texts with letters stay."""
+    random = np.random.default_rng(12)
+    noise = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz    "), 600)) for _ in range(20)]
+    foreign = ["Это обычный текст о погоде и природе, который никто не размечал. " * 5, "To jest zwykły tekst o pogodzie i przyrodzie, którego nikt nie oznaczył. " * 5]
+    docs = spark.read.parquet(os.path.join(root, "sf0.01", "documents.parquet"))
+    odd = spark.createDataFrame([(-i, text, None, None, None) for i, text in enumerate([*noise, *foreign, "12 + 3", None], 1)], docs.schema)
+    kept = [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.union(odd), "").select("doc_id").collect()]
+    assert sum(i < 0 for i in kept) <= 1 and sum(i >= 0 for i in kept) >= 0.99 * docs.count()
+    assert corpus_pipeline.known_language(spark, odd, "").count() == len(noise) + len(foreign)
