@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, functions as F
 #: Tags inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never page text.
-HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+HIDDEN = frozenset("iframe noscript object script style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an open one of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
+#: Tags of page text; a drawing that is never closed ends before the first of them outside a foreignObject.
+PAGE_TAGS = "article|aside|blockquote|body|center|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|span|table|ul"
+HIDDEN_END["svg"] = re.compile(
+    rf"(?:[^<]+|<foreignobject\b.*?</foreignobject\s*>|<(?!/svg\s*>|(?:{PAGE_TAGS})[\s/>]))*+(?:</svg\s*>)?", re.I | re.S)
 BUCKETS = 2 ** 14
 
 
@@ -52,6 +56,8 @@ def leaf_blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
         place, tag = match.end(), (match[2] or "").lower()
         if not tag:
             continue
+        if tag == "svg" and match[3].endswith("/"):
+            continue
         if tag in HIDDEN and not match[1]:
             closing = HIDDEN_END[tag].search(source, place)
             place = closing.end() if closing else len(source)
@@ -66,7 +72,8 @@ def leaf_blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
                 same = next((i for i in range(len(above) - 1, -1, -1) if above[i][0] == tag), None)
                 if same is not None and (match[1] or same == len(above) - 1):
                     del above[same:]
-            if not match[1] and tag not in VOID:
+            # Pages may leave out </head>; whatever in it is no page text is hidden by its own tag.
+            if not match[1] and tag not in VOID and tag != "head":
                 words = [w for names in NAMES.findall(match[3]) for w in re.findall("[a-z]+", "".join(names).lower())]
                 above.append((tag, (tag, *("." + w for w in words))))
     parts.append(source[place:])

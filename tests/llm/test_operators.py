@@ -173,6 +173,16 @@ def test_extraction_on_held_out_layouts():
     assert html_text.main_text(None, field) == html_text.main_text("<p", html_text.BlockField()) == ""
 
 
+def test_text_after_an_open_head_or_drawing_stays():
+    """Pages made up for this test."""
+    article = "<article><h1>Top</h1><p>One <b>two</b>.</article>"
+    wanted = html_text.leaf_blocks(article)
+    head = "<head><meta charset=utf-8><title>a < b</title><style>p > a {}</style><script>'<p>no</p>'</script>"
+    for before in (head, head + "</head>", '<svg width="1"/>', "<svg/>", "<svg><path d='M0'/>", "<svg><text>no</text></svg>",
+                   "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg>", "<svg><path/><text>no</text>"):
+        assert html_text.leaf_blocks(before + article + "<svg></svg>") == wanted, before
+
+
 def test_classifiers_on_held_out_documents(spark, root):
     """Both classifiers learn from four fifths of the documents and are judged on the rest."""
     documents = spark.read.parquet(os.path.join(root, "sf0.1", "documents.parquet"))
