@@ -127,9 +127,9 @@ def estimated_similarity(left: Column, right: Column) -> Column:
 
 
 def estimate_floor(threshold: float) -> float:
-    """Three standard deviations below the threshold."""
+    """Five standard deviations below the threshold, which hardly any pair at the threshold misses; full sets decide on the rest."""
     agree = threshold + (1 - threshold) / 4
-    return threshold - 3 * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
+    return threshold - 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
 
 
 def _confirm(percent: int):

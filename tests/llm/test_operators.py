@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 
@@ -13,7 +14,7 @@ import pytest
 
 from carbonlens.llm import html_text, language_id, quality_classifier
 from carbonlens.llm.components import connected_components
-from carbonlens.llm.minhash_dedup import near_duplicates, shingle_set
+from carbonlens.llm.minhash_dedup import MINIMA, estimate_floor, near_duplicates, shingle_set
 from carbonlens.llm.mixing import mix_sources, route, weighted_targets
 from carbonlens.llm.packing import pack
 from carbonlens.llm.quality_rules import apply_quality_rules
@@ -67,6 +68,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r["n_shingles"] for r in found] == [len(s) for s in sets]
 
 
+def test_hardly_any_pair_at_the_threshold_misses_the_estimate():
+    agree, most_unequal = 0.75 + 0.25 / 4, int((1 - estimate_floor(0.75)) * MINIMA * 0.75)
+    missed = sum(math.comb(MINIMA, n) * (1 - agree) ** n * agree ** (MINIMA - n) for n in range(most_unequal + 1, MINIMA + 1))
+    assert missed < 1e-5
+
+
 def test_near_duplicates_of_odd_rows(documents):
     found = near_duplicates(documents).collect()
     assert len(found) == documents.count()
