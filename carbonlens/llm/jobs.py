@@ -15,7 +15,9 @@ from carbonlens.llm.mixing import mix_sources
 from carbonlens.llm.packing import pack
 from carbonlens.llm.quality_classifier import fit_classifier, score_quality
 from carbonlens.llm.quality_rules import apply_quality_rules
+from carbonlens.llm.repeated_spans import without_repeats
 from carbonlens.llm.shared import fold, read_table, sampled_per_class
+from carbonlens.llm.token_alignment import align_tokens
 from carbonlens.llm.token_counts import count_tokens
 from carbonlens.llm.tokens import tokenizer_path
 from carbonlens.llm.url_filter import judge_urls
@@ -100,3 +102,14 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"), trusted_documents(spark, data_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document loses because an earlier one holds the same 50 words, and a digest of the rest."""
+    kept = without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

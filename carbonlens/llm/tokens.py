@@ -31,6 +31,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + hidden.index(b)) for b in hidden}
 
 
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for."""
+    hidden = _byte_letters()
+    return {hidden.get(b, chr(b)): b for b in range(256)}
+
+
 class PieceEncoder:
     """Little-endian 32-bit token ids of texts under one tokenizer file.
 
