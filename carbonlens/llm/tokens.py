@@ -51,12 +51,18 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(f"({'|'.join(special) or '(?!)'})")
         self.keeps_space = keeps_space
         self.known: dict[str, bytes] = {}
         self.letters = _byte_letters()
 
     def pieces(self, text: str) -> list[str]:
-        return SPACED_WORD.findall(text) if self.keeps_space else text.replace("\n", " ").split(" ")
+        if not self.keeps_space:
+            return text.replace("\n", " ").split(" ")
+        if self.special.search(text):  # the library takes special tokens out first and cuts what lies between them
+            return [piece for at, part in enumerate(self.special.split(text)) for piece in ([part] if at % 2 else SPACED_WORD.findall(part))]
+        return SPACED_WORD.findall(text)
 
     def _part(self, part: str) -> bytes:
         """Ids of a lower-case Latin-1 word or of a run of marks, straight from the model."""
