@@ -20,17 +20,22 @@ from pyspark.sql import DataFrame, functions as F
 #: Tags inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never page text.
-HIDDEN = frozenset("iframe noscript object script style svg template textarea title".split())
+HIDDEN = frozenset("iframe noscript script style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an open one of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and the start of tags, up to the name.
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+#: The attributes of a tag up to its end. A quote opens a value only right after the equals sign.
+ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|))*+)>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
 #: Tags of page text; a drawing that is never closed ends before the first of them outside a foreignObject.
 PAGE_TAGS = "article|aside|blockquote|body|center|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|span|table|ul"
 HIDDEN_END["svg"] = re.compile(
     rf"(?:[^<]+|<foreignobject\b.*?</foreignobject\s*>|<(?!/svg\s*>|(?:{PAGE_TAGS})[\s/>]))*+(?:</svg\s*>)?", re.I | re.S)
+#: Class names that say what else a layout has, such as with-sidebar, and nothing about the element.
+LAYOUT_NAME = re.compile(r"(?:with|without|has|no)-", re.I)
 BUCKETS = 2 ** 14
 
 
@@ -49,6 +54,7 @@ def leaf_blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
         parts.clear()
         linked = 0
 
+    quotes = True
     while match := MARKUP.search(source, place):
         text = source[place:match.start()]
         parts.append(text)
@@ -56,7 +62,13 @@ def leaf_blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
         place, tag = match.end(), (match[2] or "").lower()
         if not tag:
             continue
-        if tag == "svg" and match[3].endswith("/"):
+        inside = quotes and ATTRIBUTES.match(source, place)
+        if inside:
+            place, attributes = inside.end(), inside[1]
+        else:  # a quote is never closed: from here on, each tag ends at the next ">"
+            quotes, start, place = False, place, source.find(">", place) + 1 or len(source)
+            attributes = source[start:place].removesuffix(">")
+        if tag == "svg" and attributes.endswith("/"):
             continue
         if tag in HIDDEN and not match[1]:
             closing = HIDDEN_END[tag].search(source, place)
@@ -74,7 +86,8 @@ def leaf_blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
                     del above[same:]
             # Pages may leave out </head>; whatever in it is no page text is hidden by its own tag.
             if not match[1] and tag not in VOID and tag != "head":
-                words = [w for names in NAMES.findall(match[3]) for w in re.findall("[a-z]+", "".join(names).lower())]
+                names = [name for found_names in NAMES.findall(attributes) for name in "".join(found_names).split()]
+                words = [w for name in names if not LAYOUT_NAME.match(name) for w in re.findall("[a-z]+", name.lower())]
                 above.append((tag, (tag, *("." + w for w in words))))
     parts.append(source[place:])
     end_block()
@@ -157,6 +170,8 @@ SURROUNDINGS = {
 #: Elements that hold the main text, with their class words.
 MAIN = [("article", ""), ("article", "post"), ("main", ""), ("main", "content"), ("div", "content"), ("div", "article-body"), ("div", "post-content"),
         ("div", "entry"), ("section", "story"), ("div", "")]
+#: Class words of elements around the main text and its surroundings alike.
+LAYOUTS = ["page", "container", "wrapper", "layout two-columns", "row", "layout sidebar-right", "grid", "site", "inner"]
 
 
 def labelled_page(random: np.random.Generator) -> tuple[str, list[int]]:
@@ -182,8 +197,19 @@ def labelled_page(random: np.random.Generator) -> tuple[str, list[int]]:
             inside = "".join(block("p", words(8, 50).capitalize() + "." if long else words(1, 9), 0) for _ in range(random.integers(1, 4)))
         return f'<{tag} class="{name}">{inside}</{tag}>' if name else f"<{tag}>{inside}</{tag}>"
 
+    def generated() -> str:
+        """A class name as style tools make them up."""
+        return "-".join("".join(random.choice(list("abcdefghijkmnpqrstuvwxyz0123456789"), random.integers(2, 7))) for _ in range(2))
+
+    def layout(inside: str) -> str:
+        name = generated() if random.random() < 0.4 else str(random.choice(LAYOUTS))
+        return f'<div class="{name}">{inside}</div>'
+
     tag, name = MAIN[random.integers(len(MAIN))]
-    page = "".join(around() for _ in range(random.integers(1, 4))) + f'<{tag} class="{name}">'
+    if random.random() < 0.3:
+        name = f"{name} {generated()}"
+    before = "".join(around() for _ in range(random.integers(1, 4)))
+    page = f'<{tag} class="{name}">'
     if random.random() < 0.8:
         page += block("h1", words(2, 12).capitalize(), 1)
     for _ in range(random.integers(1, 12)):
@@ -194,7 +220,11 @@ def labelled_page(random: np.random.Generator) -> tuple[str, list[int]]:
             page += block(str(random.choice(["h2", "h3", "blockquote", "pre", "li", "td"])), words(1, 12).capitalize(), 1)
         else:
             page += block("p", words(1, 80).capitalize() + str(random.choice([".", ".", ".", ""])), 1)
-    return page + f"</{tag}>" + "".join(around() for _ in range(random.integers(1, 4))), labels
+    page += f"</{tag}>"
+    if random.random() < 0.4:
+        page = layout(page)
+    page = before + page + "".join(around() for _ in range(random.integers(1, 4)))
+    return layout(page) if random.random() < 0.5 else page, labels
 
 
 def fit_field(pages: int = 1_000, rounds: int = 3, seed: int = 9) -> BlockField:
@@ -212,12 +242,12 @@ def main_text(source: str | None, field: BlockField) -> str:
     return "\n".join(block[0] for block, label in zip(blocks, field.decode(features(blocks))) if label)
 
 
-def _extracted(field: BlockField):
+def _extracted(field: BlockField, source: str):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = pa.array([main_text(page.as_py(), field) for page in part.column("_html")], pa.string())
+                texts = pa.array([main_text(page.as_py(), field) for page in part.column(source)], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], texts], [*part.schema.names[:-1], "text"])
     return extract
 
@@ -232,6 +262,8 @@ def extract_text(pages: DataFrame, field: BlockField, html_column: str = "html")
     give equal texts. All other columns stay, but for an earlier ``text``,
     which is replaced; an empty table gives an empty result.
     """
-    rows = pages.withColumn("_html", F.col(html_column)).drop(html_column, "text")
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "_html")
-    return rows.mapInArrow(_extracted(field), f"{kept}text string")
+    source = max(pages.columns, key=len) + "_"  # a name that no column has
+    others = [c for c in pages.columns if c not in (html_column, "text")]
+    rows = pages.select(*(pages[c] for c in others), pages[html_column].alias(source))
+    kept = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in others)
+    return rows.mapInArrow(_extracted(field, source), f"{kept}text string")
