@@ -13,7 +13,9 @@ Groups of copies are linked without listing their pairs:
 * in each band bucket the most central member is the hub, and every node
   first confirms only its most similar hub, which joins most of a group;
 * after that, only nodes outside their hub's component are compared with the
-  other members of their buckets, each pair in one bucket only.
+  other members of their buckets, each pair in one bucket only. A bucket is
+  compared in cells of two blocks of bounded size, and a cell returns at most
+  one link per node: those that join groups, never all pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from carbonlens.llm.components import connected_components
-from carbonlens.llm.shared import stored
+from carbonlens.llm.shared import runs, stored
+from carbonlens.llm.vector_dedup import local_roots
 
 BANDS, BAND_ROWS, MINIMA = 24, 4, 384
 LANES = 32                      # two-bit lanes in a 64-bit integer
-NODES_PER_BLOCK = 2000          # full sets that a confirming task holds from either side
+BLOCK_BYTES = 16_000_000        # full sets that a comparing task holds from either of its two blocks
 _random = np.random.default_rng(20_240)
 POSITION_FACTORS = _random.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 MINIMUM_FACTORS = _random.integers(1, 2**31, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -160,6 +163,78 @@ def confirmed(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> D
     return pairs.groupBy("i", "j").cogroup(needed.groupBy("k", "l")).applyInPandas(_confirm(percent), "a long, b long")
 
 
+def _cells(rows: DataFrame) -> DataFrame:
+    """Each row in every cell of its bucket that its block takes part in, sorted by cell."""
+    blocks = rows.groupBy("bucket").agg(F.ceil(F.sum(8 * F.col("n_shingles")) / BLOCK_BYTES).alias("blocks"))
+    dealt = (rows.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    cells = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         "node", "block", "component", "outside", "bands", "lanes")
+    return cells.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for table in runs(batches, ["bucket", "i", "j"]):
+        cell = np.column_stack([table.column(c).to_numpy() for c in ("bucket", "i", "j")])
+        cuts = np.flatnonzero(np.any(cell[1:] != cell[:-1], axis=1)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(cell)]):
+            if end - start > 1:
+                yield table.slice(start, end - start).combine_chunks()
+
+
+def candidates(cell: pa.Table, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a cell whose estimated similarity calls for a comparison of the full sets.
+
+    One of the two is outside its hub's component, the two are in different
+    components and in the cell's two blocks, and this is their first bucket.
+    """
+    bucket, i, j = (cell.column(c)[0].as_py() for c in ("bucket", "i", "j"))
+    component, outside, block = (cell.column(c).to_numpy() for c in ("component", "outside", "block"))
+    lists = lambda name: cell.column(name).combine_chunks().flatten().to_numpy().reshape(len(component), -1)
+    lanes, bands, low = lists("lanes").view(np.uint64), lists("bands"), np.uint64(0x5555555555555555)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for row in np.flatnonzero(outside):
+        differ = lanes[row] ^ lanes
+        unequal = np.bitwise_count((differ | (differ >> np.uint64(1))) & low).sum(axis=1, dtype=np.int64)
+        open_ = (unequal <= (1 - floor) * MINIMA * 0.75) & (component != component[row]) & (~outside | (np.arange(len(outside)) > row))
+        others = np.flatnonzero(open_ & (True if i == j else block != block[row]))
+        first = np.where(bands[others] == bands[row], bands[others], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+        others = others[first == bucket]
+        found.append((np.full(len(others), row), others))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _with_candidates(floor: float):
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _by_cell(batches):
+            rows = np.unique(np.concatenate(candidates(cell, floor)))
+            if len(rows):
+                yield from cell.take(pa.array(rows)).combine_chunks().to_batches()
+    return pick
+
+
+def _joined(floor: float, percent: int):
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _by_cell(batches):
+            left, right = candidates(cell, floor)
+            sets = [np.frombuffer(raw.as_buffer(), np.uint64) for raw in cell.column("shingles")]
+            sizes = np.array(list(map(len, sets)))
+            starts, (known, places) = np.cumsum(sizes) - sizes, np.unique(np.concatenate(sets), return_inverse=True)
+            own, linked = np.zeros(len(known), bool), np.zeros(len(left), bool)
+            for row in np.unique(left):
+                mine = places[starts[row]:starts[row] + sizes[row]]
+                own[mine] = True
+                both = np.add.reduceat(own[places], starts, dtype=np.int64)
+                own[mine] = False
+                pairs = np.flatnonzero(left == row)
+                common = both[right[pairs]]
+                linked[pairs] = 100 * common >= percent * (sizes[row] + sizes[right[pairs]] - common)
+            roots = local_roots(len(sets), left[linked], right[linked])
+            nodes, rows = cell.column("node").to_numpy(), np.flatnonzero(roots != np.arange(len(sets)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[rows]), pa.array(nodes[roots[rows]])], ["a", "b"])
+    return join
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     width: int = 5, percent: int = 75) -> DataFrame:
     """The component of near duplicates that each document belongs to.
@@ -179,14 +254,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     signed = stored(documents.mapInArrow(
         _signed(width), f"id {documents.schema['id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, lanes array<long>"), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("lanes").alias("lanes"))
+        F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("lanes").alias("lanes"), F.first("n_shingles").alias("n_shingles"))
 
     in_bands = signed.where("node is not null").select("node", F.explode("bands").alias("bucket")).distinct()
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(in_bands.join(shared, "bucket"), "band-members")
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
     active = stored(nodes.join(central, "node"), "candidates")
-    blocks = 1 + active.count() // NODES_PER_BLOCK
+    blocks = 1 + (active.agg(F.sum("n_shingles")).first()[0] or 0) * 8 // BLOCK_BYTES
     texts = documents.join(active.select(F.col("first_id")).distinct(), F.col("id").eqNullSafe(F.col("first_id"))).select("text")
     sets = stored(texts.mapInArrow(_full_sets(width), "node long, shingles binary").join(active.select("node"), "node", "left_semi")
                   .dropDuplicates(["node"]), "shingles")
@@ -203,20 +278,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     joined = connected_components(first_links)
     placed = stored(active.join(joined, "node", "left").select(
-        "node", "bands", "lanes", F.coalesce("component", "node").alias("component")), "placed")
+        "node", "bands", "lanes", "n_shingles", F.coalesce("component", "node").alias("component")), "placed")
     places = placed.select("node", "component")
     outside = (members.join(hubs, "bucket").join(places, "node")
                .join(places.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub")
                .select("bucket", "node", (F.col("component") != F.col("hub_component")).alias("outside")))
     open_buckets = outside.where("outside").select("bucket").distinct()
-    rest = stored(outside.join(open_buckets, "bucket", "left_semi").join(placed, "node"), "open-buckets")
-    left, right = rest.where("outside").alias("l"), rest.alias("r")
-    others = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component"))
-                       & (~F.col("r.outside") | (F.col("l.node") < F.col("r.node")))
-                       & (estimated_similarity(F.col("l.lanes"), F.col("r.lanes")) >= floor)
-                       & (F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.bucket"))).select(
-        F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    links = first_links.union(confirmed(others.distinct(), sets, blocks, percent))
+    rest = _cells(outside.join(open_buckets, "bucket", "left_semi").join(placed, "node"))
+    cell = "bucket long, i long, j long, node long, block long, component long, outside boolean, bands array<long>, lanes array<long>"
+    close = stored(rest.mapInArrow(_with_candidates(floor), cell), "open-cells")
+    full = close.join(sets, "node").select(*close.columns, "shingles").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    links = first_links.union(full.mapInArrow(_joined(floor, percent), "a long, b long"))
 
     component = connected_components(links).join(nodes.select("node", "first_id"), "node")
     smallest = component.groupBy("component").agg(F.min("first_id").alias("component_id"))

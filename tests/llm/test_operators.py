@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 
-from carbonlens.llm import html_text, language_id, quality_classifier
+from carbonlens.llm import html_text, language_id, minhash_dedup, quality_classifier
 from carbonlens.llm.components import connected_components
-from carbonlens.llm.minhash_dedup import MINIMA, estimate_floor, near_duplicates, shingle_set
+from carbonlens.llm.minhash_dedup import MINIMA, estimate_floor, near_duplicates
 from carbonlens.llm.mixing import mix_sources, route, weighted_targets
 from carbonlens.llm.packing import pack
 from carbonlens.llm.quality_rules import apply_quality_rules
@@ -49,15 +51,29 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
-def test_near_duplicates_match_brute_force(spark):
-    random, base = np.random.default_rng(4), made_up_words(5, 60)
-    texts = [None, "", "one two", "ONE two"]
-    for _ in range(80):
+def plain_shingles(text: str | None) -> set[tuple[str, ...]]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def edited_texts(seed: int, count: int, most_edits: int) -> list[str]:
+    """Copies of one text with words replaced."""
+    random, base = np.random.default_rng(seed), made_up_words(5, 60)
+    texts = []
+    for _ in range(count):
         words = list(base)
-        for place in random.integers(0, 60, random.integers(0, 5)):
-            words[place] = f"w{random.integers(1000)}"
+        for place in random.integers(0, 60, random.integers(most_edits // 2, most_edits)):
+            words[place] = f"W{random.integers(1000)}"
         texts.append(" ".join(words))
-    sets, roots = [set(shingle_set(t, 5).tolist()) for t in texts], list(range(len(texts)))
+    return texts
+
+
+@pytest.mark.parametrize("block_bytes", [16_000_000, 20_000])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block_bytes):
+    """Also with so small blocks that each bucket is compared in many cells."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_BYTES", block_bytes)
+    texts = [None, "", "one two", "ONE two", "Ä b", "ä b", "a\u00a0b c", *edited_texts(4, 80, 5), *edited_texts(6, 60, 3)]
+    sets, roots = list(map(plain_shingles, texts)), list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
@@ -68,6 +84,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r["n_shingles"] for r in found] == [len(s) for s in sets]
 
 
+def test_work_on_texts_below_the_threshold_grows_with_their_number(spark, monkeypatch):
+    """Documents that are alike but not near duplicates make rows in proportion, not in pairs."""
+    written, stored = [], minhash_dedup.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(minhash_dedup, "stored", counted)
+    most = []
+    for count in (250, 1000):
+        written.clear()
+        texts = spark.createDataFrame(list(enumerate(edited_texts(9, count, 6))), "doc_id long, text string")
+        assert near_duplicates(texts).count() == count
+        most.append(max(written))
+    assert most[1] < 6 * most[0]
+
+
 def test_hardly_any_pair_at_the_threshold_misses_the_estimate():
     agree, most_unequal = 0.75 + 0.25 / 4, int((1 - estimate_floor(0.75)) * MINIMA * 0.75)
     missed = sum(math.comb(MINIMA, n) * (1 - agree) ** n * agree ** (MINIMA - n) for n in range(most_unequal + 1, MINIMA + 1))
@@ -82,14 +117,32 @@ def test_near_duplicates_of_odd_rows(documents):
     assert all(r["kept"] for r in found if r["doc_id"] in (None, 1, 4, 5, 6, 8, 9, 10))
 
 
-def test_pieces_give_the_tokens_of_the_library(documents):
+def library_ids(name: str, texts: list[str]) -> list[bytes]:
     from tokenizers import Tokenizer
 
-    texts = [r["text"] or "" for r in documents.collect()]
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    return [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def mixed_texts(count: int) -> list[str]:
+    """White space, special strings and several scripts in random order."""
+    random = np.random.default_rng(12)
+    bits = ["a", "The", " ", "  ", "\n", "\n\n", "\t", "<|endoftext|>", "<|startoftext|>", "<|end", "é", "日本", "'s", "12", ".", "\u3000", "\u00a0", "😀"]
+    return ["".join(random.choice(bits, random.integers(0, 14))) for _ in range(count)]
+
+
+def test_pieces_give_the_tokens_of_the_library(documents):
+    texts = [r["text"] or "" for r in documents.collect()] + mixed_texts(3000)
     for name, keeps_space in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
-        plain = Tokenizer.from_file(tokenizer_path(name))
-        expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-        assert PieceEncoder(tokenizer_path(name), keeps_space).encode(texts) == expected
+        assert PieceEncoder(tokenizer_path(name), keeps_space).encode(texts) == library_ids(name, texts)
+
+
+def test_token_counts_are_those_of_the_library(spark, tmp_path):
+    texts = [None, *mixed_texts(300), "One story ends here.\n\n<|endoftext|>Next story."]
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens long")
+    found = count_tokens(rows, tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "cache")).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in found] == [len(ids) // 4 for ids in library_ids("byte_bpe_50k.json", [t or "" for t in texts])]
+    assert [r["n_bytes"] for r in found] == [len((t or "").encode()) for t in texts]
 
 
 def test_packing_is_an_exact_round_trip(documents):
@@ -168,8 +221,13 @@ def test_near_vectors_match_brute_force(spark):
     assert np.mean([r["component_id"] == root for r, root in zip(found, roots)]) > 0.98
 
 
-def test_extraction_on_held_out_layouts():
-    field, random, right, blocks = html_text.fit_field(300, 2), np.random.default_rng(77), 0, 0
+@pytest.fixture(scope="module")
+def field():
+    return html_text.fit_field()
+
+
+def test_extraction_on_held_out_layouts(field):
+    random, right, blocks = np.random.default_rng(77), 0, 0
     for _ in range(100):
         page, labels = html_text.labelled_page(random)
         found = field.decode(html_text.features(html_text.leaf_blocks(page)))
@@ -180,6 +238,41 @@ def test_extraction_on_held_out_layouts():
     assert html_text.main_text(None, field) == html_text.main_text("<p", html_text.BlockField()) == ""
 
 
+def test_slightly_broken_pages_keep_their_text(field):
+    """Pages made up for this test: each form stands before or inside the article."""
+    whole = "One it's here.\nTwo is there.\nThree ends it."
+    paragraphs = ["<p>One it's here.</p>", "<p>Two is there.</p>", "<p>Three ends it.</p>"]
+    page = lambda parts: f"<nav><a href=/>Home</a></nav><article>{''.join(parts)}</article><footer>Imprint</footer>"
+    for form in ("<p title=it's>", '<p data-a=5" class=x>', '<p "x>', "<p a = 'x > y' b>", '<p a="x > y">'):
+        assert html_text.main_text(page([paragraphs[0], form + "Two is there.</p>", paragraphs[2]]), field) == whole, form
+    for form in ("<!-->", "<!--->", "<!-- a > b -->", "<object data=x>", "<object><param name=a></object>", "<!-- x --!>"):
+        assert html_text.main_text(page([paragraphs[0], form, *paragraphs[1:]]), field) == whole, form
+    unclosed = html_text.leaf_blocks(page([*paragraphs, '<p class="open>Last.</p>']))
+    assert [text for text, _, _ in unclosed][:4] == ["Home", *whole.split("\n")] and "Last." in [text for text, _, _ in unclosed]
+
+
+@pytest.mark.parametrize("form", ['<a "', '<a ="', "<a b='", "<!--", "<p <", "<svg", "="])
+def test_a_long_broken_page_takes_seconds(field, form):
+    before = time.monotonic()
+    html_text.main_text("<p>One.</p>" + form * (1_000_000 // len(form)), field)
+    assert time.monotonic() - before < 20
+
+
+def test_layout_and_generated_class_names_keep_the_article(field):
+    article = "<h1>Top</h1><p>One is a longer sentence of the text.</p><p>Short one.</p><p>The last of them ends here.</p>"
+    for around in ("with-sidebar", "page has-sidebar no-ads", "css-1q2w3e", "sc-bdVaJa kZtQfR", "layout"):
+        for inner in ("content", "css-9xk2 e1f0", "post"):
+            page = (f'<body><header class="site-header">Site</header><div class="{around}"><div class="{inner}">{article}</div>'
+                    f'<aside class="sidebar"><p>Read this too.</p></aside></div><footer>Imprint</footer></body>')
+            assert html_text.main_text(page, field).count("\n") == 3, (around, inner, html_text.main_text(page, field))
+
+
+def test_columns_of_pages_stay(spark, field):
+    pages = spark.createDataFrame([("<p>a</p>", "x", 1, "old"), (None, None, None, None)], "html string, _html string, `a b` int, text string")
+    found = html_text.extract_text(pages, field)
+    assert found.columns == ["_html", "a b", "text"] and found.first()[:2] == ("x", 1)
+
+
 def test_text_after_an_open_head_or_drawing_stays():
     """Pages made up for this test."""
     article = "<article><h1>Top</h1><p>One <b>two</b>.</article>"
@@ -207,14 +300,17 @@ def test_classifiers_on_held_out_documents(spark, root):
     assert (good[:, None] > bad[None]).mean() > 0.93 and (good >= 0.3).mean() > 0.97
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp_path):
     """Every operator gives an empty result for an empty table."""
     none, path = spark.createDataFrame([], DOCUMENTS), tokenizer_path("word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     results = [near_duplicates(none), pack(none, path, 2), apply_quality_rules(none, labels), mix_sources(none, F.array("source")),
                language_id.identify_language(none, language_id.fit_network(none)),
                quality_classifier.score_quality(none, quality_classifier.fit_classifier(none, labels)),
-               near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))]
+               near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
+               count_tokens(none, tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "cache")),
+               judge_urls(spark.createDataFrame([], "url string"), spark.createDataFrame([("a.net", "/", "block")], "host string, path string, verdict string")),
+               html_text.extract_text(spark.createDataFrame([], "html string, url string"), html_text.BlockField())]
     assert [r.count() for r in results] == [0] * len(results)
 
 
