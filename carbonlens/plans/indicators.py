@@ -9,12 +9,17 @@ rankings over all countries touch one row per country.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonlens.functions.numeric import pct_change, ratio
 from carbonlens.operators.reshape import rank_desc
-from carbonlens.plans.warehouse import ALL_SOURCES, G20, TOTAL_SOURCES, WORLD, Warehouse
+from carbonlens.operators.rows import keep_least
+from carbonlens.plans.warehouse import ALL_SOURCES, G20, TOTAL_SOURCES, WORLD, Warehouse, store_warehouse
+from carbonlens.sources.store import TableStore
 
 
 def _years(df: DataFrame, first: int | None, last: int | None) -> DataFrame:
@@ -217,19 +222,15 @@ def consumption_overtake(source_named: DataFrame, pick_year: int = 2000) -> Data
     name); first_pass_year is the least year where b's consumption exceeds a's.
     """
     consumption = consumption_by_country_year(source_named)
-    leaders = (top_n(consumption.where(F.col("year") == pick_year), "consumption", 2)
-               .select("rank", "country"))
-    pair = leaders.groupBy().agg(F.max(F.when(F.col("rank") == 1, F.col("country"))).alias("country_a"),
-                                 F.max(F.when(F.col("rank") == 2, F.col("country"))).alias("country_b"))
-    a = consumption.select(F.col("country").alias("country_a"), "year", F.col("consumption").alias("ca"))
-    b = consumption.select(F.col("country").alias("country_b"), "year", F.col("consumption").alias("cb"))
-    rows = (pair.where(F.col("country_b").isNotNull())
-            .join(a, "country_a").join(b, ["country_b", "year"])
-            .select("year", "country_a", "country_b", ratio(F.col("cb"), F.col("ca")).alias("ratio")))
-    first = rows.groupBy("country_a", "country_b").agg(
-        F.min(F.when(F.col("ratio") > 1, F.col("year"))).alias("first_pass_year"))
-    return rows.join(first, ["country_a", "country_b"]).select(
-        "year", "country_a", "country_b", "ratio", F.col("first_pass_year").cast("int").alias("first_pass_year"))
+    yearly = consumption.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("year", "consumption"))).alias("by_year"))
+    leaders = top_n(yearly.where(F.map_contains_key("by_year", F.lit(pick_year))).withColumn("consumption", F.col("by_year")[pick_year]), "consumption", 2)
+    pair = leaders.groupBy().agg(*(F.first(F.when(F.col("rank") == rank, F.struct("country", "by_year")), ignorenulls=True).alias(side) for side, rank in (("a", 1), ("b", 2))))
+    rows = (pair.where(F.col("b").isNotNull())
+            .select(F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b"), "a", F.explode("b.by_year").alias("year", "cb"))
+            .where(F.map_contains_key("a.by_year", F.col("year")))
+            .select("year", "country_a", "country_b", ratio(F.col("cb"), F.col("a.by_year")[F.col("year")]).alias("ratio")))
+    passed = F.min(F.when(F.col("ratio") > 1, F.col("year"))).over(Window.partitionBy("country_a", "country_b"))
+    return rows.select("year", "country_a", "country_b", "ratio", passed.cast("int").alias("first_pass_year"))
 
 
 def source_mix(source_named: DataFrame, first_year: int = 2000, last_year: int = 2020) -> DataFrame:
@@ -244,6 +245,29 @@ def source_mix(source_named: DataFrame, first_year: int = 2000, last_year: int =
         ratio(F.col("consumption"), F.max("consumption").over(w)).alias("ratio_to_leader"))
 
 
+def consumption_vs_emissions(clean_co2: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """How yearly consumption (TWh) and CO2 (Mt) of each listed country and of the World move together.
+
+    Years in which either total is 0 are gaps. Equal values share their mean
+    rank. Correlations and slope are null with fewer than three years or where a
+    measure is constant. A year is decoupled if consumption rose and emissions
+    fell against the calendar year before.
+    """
+    codes = country_codes.select("country").union(country_codes.sparkSession.createDataFrame([(WORLD,)], "country string"))
+    totals = clean_co2.where(F.col("source") == ALL_SOURCES).join(codes, "country", "left_semi")
+    rows = keep_least(totals.select("country", "year", "rowIndex", "consumptionElectricity", "co2emissions"), ["country", "year"], ["rowIndex"])
+    rows = rows.where("consumptionElectricity <> 0 AND co2emissions <> 0").select("country", "year", F.col("consumptionElectricity").alias("x"), F.col("co2emissions").alias("y"))
+    own, before = Window.partitionBy("country"), Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
+    mean_rank = lambda c: F.rank().over(own.orderBy(c)) + (F.count("*").over(Window.partitionBy("country", c)) - 1) / 2
+    rows = rows.withColumns({"rank_x": mean_rank("x"), "rank_y": mean_rank("y"), "old_x": F.max("x").over(before), "old_y": F.max("y").over(before)})
+    enough = (F.count("*") >= 3) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = lambda a, b: F.when(enough, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    return rows.groupBy("country").agg(
+        F.count("*").alias("years"), correlation("x", "y").alias("correlation"), correlation("rank_x", "rank_y").alias("rank_correlation"),
+        F.when(enough, F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).alias("slope"),
+        F.count_if((F.col("x") > F.col("old_x")) & (F.col("y") < F.col("old_y"))).alias("decoupled_years"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _named_plants(wh: Warehouse) -> DataFrame:
@@ -324,3 +348,43 @@ def run_consumption_overtake(spark, data_dir: str) -> DataFrame:
 
 def run_source_mix(spark, data_dir: str) -> DataFrame:
     return source_mix(Warehouse(spark, data_dir).source_country_named())
+
+
+def run_consumption_vs_emissions(spark, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return consumption_vs_emissions(wh.clean_energy_co2, wh.country_codes)
+
+
+#: The dashboard's tables, each computed from one state of the star schema.
+DASHBOARD = {
+    "top_emitters": lambda wh: top_emitters(wh.emission_named()),
+    "emissions_by_source": lambda wh: emissions_by_source(wh.emission_named()),
+    "carbon_footprint_gap": lambda wh: carbon_footprint_gap(wh.population_named()),
+    "kwh_per_capita": lambda wh: kwh_per_capita(wh.population_named()),
+    "production_gap": lambda wh: production_gap(wh.population_named()),
+    "co2_per_kwh": lambda wh: co2_per_kwh(wh.emission_named(), wh.source_country_named()),
+    "population_vs_co2_growth": lambda wh: population_vs_co2_growth(wh.population_named()),
+    "renewables_migration": lambda wh: renewables_migration(wh.source_country_named()),
+    "co2_per_capita_rank": lambda wh: co2_per_capita_rank(wh.population_named(), wh.emission_named()),
+    "paris_before_after": lambda wh: paris_before_after(_named_region_source(wh)),
+    "covid_variation": lambda wh: covid_variation(wh.source_country_named()),
+    "plants_vs_emissions": lambda wh: plants_vs_emissions(_named_plants(wh), wh.emission_named()),
+    "region_share_of_world": lambda wh: region_share_of_world(_named_region_emission(wh)),
+    "consumption_overtake": lambda wh: consumption_overtake(wh.source_country_named()),
+    "source_mix": lambda wh: source_mix(wh.source_country_named()),
+    "emission_growth": lambda wh: emission_growth(wh.emission_named()),
+}
+
+
+def run_dashboard_build(spark, data_dir: str) -> DataFrame:
+    """Store every table of the dashboard; one row per table with its row count.
+
+    The star schema is built and stored first, each fact once, and all tables
+    read that version, also if another build replaces it meanwhile.
+    """
+    store, wh = TableStore.for_session(spark), Warehouse(spark, data_dir)
+    store_warehouse(wh, store)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        stored = dict(zip(DASHBOARD, pool.map(lambda name: store.write_parquet(DASHBOARD[name](wh), f"dashboard_{name}"), DASHBOARD)))
+    return reduce(DataFrame.unionByName, (
+        df.groupBy().agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, df in stored.items()))

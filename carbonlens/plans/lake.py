@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.operators.rows import distinct_rows, fill_doubles
-from carbonlens.sources import schemas
 from carbonlens.sources.store import TableStore
 from carbonlens.sources.tables import read_raw
 
@@ -60,7 +59,7 @@ def run_lake_source(spark: SparkSession, data_dir: str, store: TableStore | None
 def run_lake_plants(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The plant file copied unchanged, every column read as a string."""
     store = store or TableStore.for_session(spark)
-    plants = spark.read.schema(schemas.PLANTS_RAW).parquet(f"{data_dir}/plants_raw.parquet")
+    plants = read_raw(spark, data_dir, "plants_raw")
     return store.write_parquet(plants, "lake_plants")
 
 

@@ -298,9 +298,10 @@ class Warehouse:
     TABLES = ["dim_country", "dim_source", "dim_region", "fact_emission", "fact_plant",
               "fact_population", "fact_source_country", "fact_emission_region", "fact_source_region"]
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, raw: RawTables | None = None):
+        """``raw``: the raw tables by name, if they do not come from ``data_dir`` as they are."""
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw or RawTables(spark, data_dir)
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -374,33 +375,74 @@ class Warehouse:
         return self.fact_population.join(self.dim_country.select("idCountry", "country"), "idCountry")
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Build and store all nine tables; report each table's row count.
+#: What identifies a row of each table, apart from surrogate ids of the row itself.
+TABLE_KEYS = {
+    "dim_country": ["country"], "dim_source": ["source"], "dim_region": ["region"],
+    "fact_emission": ["idCountry", "year", "idSource"], "fact_plant": ["idCountry", "namePlant"], "fact_population": ["idCountry", "year"],
+    "fact_source_country": ["idCountry", "year", "idSource"], "fact_emission_region": ["idRegion", "year"],
+    "fact_source_region": ["idRegion", "year", "idSource"],
+}
+
 
-    Each table is written once (a new version replaces the catalog entry) and
-    counted from what was written, so the count is of stored rows. The
-    dimensions are written first and the facts are built from the stored
-    dimensions, so every fact id has its dimension row in the stored version.
+def store_warehouse(wh: Warehouse, store: TableStore) -> dict[str, DataFrame]:
+    """Write the nine tables of ``wh``, make them current together, and let ``wh`` read what was written.
+
+    The dimensions are written first and the facts are built from them, so every
+    fact id has its dimension row. Readers see the previous version of all tables
+    until the last one is written.
     """
-    store = store or TableStore.for_session(spark)
-    wh = Warehouse(spark, data_dir)
     # The two clean tables feed several facts each: computed once per build.
     wh.clean_energy_co2 = wh.clean_energy_co2.persist()
     wh.clean_energy_wide = wh.clean_energy_wide.persist()
-    stored: dict[str, DataFrame] = {}
+    written: dict[str, tuple[str, DataFrame]] = {}
+
+    def write(name: str) -> None:
+        written[name] = store.write_version(wh.table(name), name)
+
     try:
-        wh.dim_country = stored["dim_country"] = store.write_parquet(wh.dim_country, "dim_country")
-        store.write_csv(wh.dim_country, "dim_country_csv", single_file=True)
-        stored["dim_source"] = store.write_parquet(wh.dim_source, "dim_source")
-        stored["dim_region"] = store.write_parquet(wh.dim_region, "dim_region")
-        facts = {name: wh.table(name) for name in Warehouse.TABLES[3:]}
-        # The facts depend only on the stored dimensions and the clean tables:
+        for name in Warehouse.TABLES[:3]:
+            write(name)
+            setattr(wh, name, written[name][1])
+        # The facts depend only on the written dimensions and the clean tables:
         # their writes are independent Spark jobs and are submitted together.
-        with ThreadPoolExecutor(max_workers=len(facts)) as pool:
-            written = pool.map(lambda item: (item[0], store.write_parquet(item[1], item[0])), facts.items())
-            stored.update(dict(written))
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            list(pool.map(write, Warehouse.TABLES[3:]))
     finally:
         wh.clean_energy_co2.unpersist()
         wh.clean_energy_wide.unpersist()
-    counts = [stored[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows") for name in Warehouse.TABLES]
-    return reduce(DataFrame.unionByName, counts)
+    store.write_csv(wh.dim_country, "dim_country_csv", single_file=True)
+    for name in Warehouse.TABLES:
+        path, df = written[name]
+        setattr(wh, name, df)
+        store.publish(name, path, df)
+    return {name: df for name, (_, df) in written.items()}
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build and store all nine tables; report each table's row count, taken from what was written."""
+    stored = store_warehouse(Warehouse(spark, data_dir), store or TableStore.for_session(spark))
+    return reduce(DataFrame.unionByName, (stored[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows") for name in Warehouse.TABLES))
+
+
+def compare_versions(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of two versions of a table, matched by key; other columns compare with nulls equal."""
+    side = lambda df, name: df.select(*keys, F.struct(*[F.col(c) for c in sorted(df.columns) if c not in keys]).alias(name))
+    old, new = F.col("__old").isNotNull(), F.col("__new").isNotNull()
+    same = F.col("__old").eqNullSafe(F.col("__new"))
+    return side(before, "__old").join(side(after, "__new"), keys, "full").agg(
+        F.count_if(old).alias("rows_before"), F.count_if(~old).alias("inserted"), F.count_if(old & new & ~same).alias("changed"),
+        F.count_if(old & new & same).alias("unchanged"), F.count_if(new).alias("rows_after"))
+
+
+def refresh_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
+    """Bring the stored star schema up to a new delivery and report the changes per table.
+
+    ``wh`` holds the new delivery; ``store`` has the nine tables of an earlier
+    one. Countries keep their ids and new ones get ids after the greatest, so all
+    facts use ids that earlier readers know.
+    """
+    before = {name: store.current(name) for name in Warehouse.TABLES}
+    wh.dim_country = extend_dim_country(before["dim_country"], wh.raw.energy_wide, wh.country_codes, wh.aliases).drop("is_new")
+    after = store_warehouse(wh, store)
+    changes = (compare_versions(before[name], after[name], TABLE_KEYS[name]).select(F.lit(name).alias("table_name"), "*") for name in Warehouse.TABLES)
+    return reduce(DataFrame.unionByName, changes)

@@ -87,6 +87,21 @@ class TableStore:
         df.write.format(fmt).options(**options).save(path)
         return self._register(name, path, fmt, df, options)
 
+    def write_version(self, df: DataFrame, name: str) -> tuple[str, DataFrame]:
+        """Write a new version of ``name`` without making it current; its folder and what is in it."""
+        path = self.new_version_path(name)
+        df.write.parquet(path)
+        return path, self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, name: str, path: str, df: DataFrame) -> DataFrame:
+        """Make the version in ``path`` the current one."""
+        return self._register(name, path, "parquet", df, {})
+
+    def current(self, name: str) -> DataFrame:
+        """The current version of ``name``, also after a later one replaces it."""
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()["data_type"]
+        return self.spark.read.schema(self.spark.table(self.qualified(name)).schema).parquet(location)
+
     def write_parquet(self, df: DataFrame, name: str) -> DataFrame:
         """A Parquet folder that replaces the previous version of ``name``."""
         return self.replace_table(df, name, "parquet")
