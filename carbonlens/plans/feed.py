@@ -109,7 +109,7 @@ def applied_lines(valid: DataFrame) -> DataFrame:
     return keep_least(valid, ["record_id"], FIRST_ARRIVAL + ["file_name"])
 
 
-def audit_changes(valid: DataFrame) -> DataFrame:
+def audit_changes(valid: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Every insert and every value-changing update an upsert makes, line by line.
 
     Lines are applied per key in (loaded_at, record_id) order. The row held
@@ -118,10 +118,15 @@ def audit_changes(valid: DataFrame) -> DataFrame:
     with very many revisions is scanned by many tasks). A line inserts when
     it is the key's first, and updates when it is newer than the held row and
     changes a value (nulls compare equal).
+
+    ``held`` has one row per key that the target held before all these lines; by
+    default the target was empty.
     """
-    lines = applied_lines(valid)
+    lines = applied_lines(valid).withColumn("__new", F.lit(True))
+    if held is not None:
+        lines = lines.unionByName(held.withColumn("__new", F.lit(False)), allowMissingColumns=True)
     revision = F.struct(*[F.col(c) for c in NEWEST], *[F.col(v).alias(v) for v in VALUES])
-    df = running_max_before(lines, KEY, FIRST_ARRIVAL, revision, "__held")
+    df = running_max_before(lines, KEY, ["__new", *FIRST_ARRIVAL], revision, "__held").where("__new")
     newer = F.struct(*[F.col(c) for c in NEWEST]) > F.struct(*[F.col(f"__held.{c}") for c in NEWEST])
     changed = ~(F.col("consumption").eqNullSafe(F.col("__held.consumption"))
                 & F.col("production").eqNullSafe(F.col("__held.production"))
@@ -135,6 +140,31 @@ def audit_changes(valid: DataFrame) -> DataFrame:
                       "changed_by", "changed_at")
 
 
+APPLIED = [*KEY, *VALUES, *NEWEST]
+
+
+def extend_audit(store: TableStore, valid: DataFrame) -> DataFrame:
+    """Continue the stored audit trail with lines that arrived later; return the whole trail.
+
+    Beside the trail, ``store`` keeps every applied line. Lines applied before are
+    skipped, and only the keys that the new lines name are looked up. If a run
+    stops between the two writes, the next one adds no audit row again.
+    """
+    applied = store.read("feed_applied", T.StructType([valid.schema[c] for c in APPLIED]))
+    new = applied_lines(valid).join(applied.select("record_id"), "record_id", "left_anti")
+    held = keep_greatest(applied.join(new.select(*KEY), KEY, "left_semi"), KEY, NEWEST)
+    trail = extend(store, "feed_audit", audit_changes(new, held), ["record_id"])
+    store.append(new.select(*APPLIED), "feed_applied")
+    return trail
+
+
+def extend(store: TableStore, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the stored table ``name`` lacks; return the table."""
+    held = store.read(name, rows.schema).select(*keys)
+    store.append(rows.join(held, keys, "left_anti").select(*rows.columns), name)
+    return store.publish(name, store.path(name), rows)
+
+
 # ---------------------------------------------------------------- per-file reports
 
 def file_watermarks(valid: DataFrame) -> DataFrame:
@@ -348,38 +378,43 @@ def upsert_log_schema(valid: DataFrame) -> T.StructType:
     return T.StructType([valid.schema[c] for c in FACT + ["loaded_at"]])
 
 
-def run_fact_upsert(spark: SparkSession, data_dir: str, files_per_merge: int = 366) -> DataFrame:
-    """Merge the files, in file order and in groups of ``files_per_merge``, into the stored fact.
+def file_merges(valid: DataFrame) -> DataFrame:
+    """What merging each file into the fact writes, in file order: its new keys and newer revisions.
 
-    The fact is kept as an append-only revision log (a merge writes only
-    what changes) and read as the newest revision per key; the job ends by
-    writing that current table. Newer-wins is a maximum, so merging a group
-    of files at once equals merging them one by one.
+    Each key is first reduced to the newest line of every file, so the window over
+    a key's files holds at most one row per file, however often the key changes.
+    """
+    columns, newest = [*FACT, "loaded_at", "file_name"], F.struct(*[F.col(c) for c in NEWEST])
+    best = keep_greatest(valid.select(*columns), [*KEY, "file_name"], NEWEST)
+    earlier = Window.partitionBy(*KEY).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    held = best.withColumn("__held", F.max(newest).over(earlier))
+    return held.where(F.col("__held").isNull() | (newest > F.col("__held"))).select(*columns)
+
+
+# Jobs that extend stored tables take the name of a history. Without one, a job
+# replays the feed into empty tables; with one, later runs add what is new.
+
+def run_fact_upsert(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Merge every file into the stored fact and return its current rows.
+
+    The fact is kept as the merges of all files, one after the other; a file
+    merged before adds nothing. The current table is the newest revision per key.
     """
     _, valid = _feed(spark, data_dir)
-    store = TableStore.for_session(spark)
-    files = [r[0] for r in valid.select("file_name").distinct().orderBy("file_name").collect()]
-    for i in range(0, len(files), files_per_merge):
-        upsert_into_log(store, "feed_upsert_log", valid.where(F.col("file_name").isin(files[i:i + files_per_merge])))
-    log = store.read("feed_upsert_log", upsert_log_schema(valid))
-    return store.write_parquet(latest_revision(log), "feed_upsert_target")
+    store = TableStore.for_session(spark, history=history)
+    merges = extend(store, "feed_file_merges", file_merges(valid), [*KEY, "file_name"])
+    return store.write_parquet(latest_revision(merges), "feed_upsert_target")
 
 
-def run_audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of the upsert, appended to an audit table beside the target."""
+def run_audit_changes(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """The audit trail of the upsert, kept in an audit table beside the target."""
     _, valid = _feed(spark, data_dir)
-    store = TableStore.for_session(spark)
-    changes = audit_changes(valid)
-    store.append(changes, "feed_audit")
-    return store.read("feed_audit", changes.schema)
+    return extend_audit(TableStore.for_session(spark, history=history), valid)
 
 
-def run_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, valid = _feed(spark, data_dir)
-    store = TableStore.for_session(spark)
-    log = load_log(feed, valid)
-    store.append(log, "feed_load_log")
-    return store.read("feed_load_log", log.schema)
+def run_load_log(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """The stored load log, with one line for each file loaded so far."""
+    return extend(TableStore.for_session(spark, history=history), "feed_load_log", load_log(*_feed(spark, data_dir)), ["file_name"])
 
 
 def run_late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,12 +447,10 @@ def run_feed_daily_profile_approx(spark: SparkSession, data_dir: str) -> DataFra
     return daily_profile(RawTables(spark, data_dir).energy_deltas)
 
 
-def run_feed_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the daily delta loads into an empty stored target; return the target."""
+def run_feed_delta_load(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Every daily delta load so far, appended to the stored target; return the target."""
     _, valid = _feed(spark, data_dir)
-    store = TableStore.for_session(spark)
-    store.append(delta_load(valid), "feed_delta_target")
-    return store.read("feed_delta_target", delta_load_schema(valid))
+    return extend(TableStore.for_session(spark, history=history), "feed_delta_target", delta_load(valid), KEY)
 
 
 def delta_load_schema(valid: DataFrame):

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from carbonlens.plans import feed, forecast, quality
+from carbonlens.sources.tables import RawTables
 
 from .test_operators import brute_force_delta_load
 
@@ -243,3 +244,22 @@ def test_quarantines_split_inputs_into_good_and_bad(spark, small):
     bad_lines = feed.run_feed_quarantine(spark, small).count()
     good_lines = spark.table("carbonlens.feed_good").count()
     assert good_lines + bad_lines == raw.energy_deltas.select("file_name", "record_id").distinct().count()
+
+
+@pytest.mark.parametrize("job, name", [(feed.run_fact_upsert, "feed_file_merges"), (feed.run_audit_changes, "feed_audit"),
+                                       (feed.run_load_log, "feed_load_log"), (feed.run_feed_delta_load, "feed_delta_target")])
+def test_later_sessions_extend_the_feed_tables(spark, root, tmp_path, job, name):
+    """Half of the feed, then all of it, gives the table of one run; a third run adds nothing."""
+    data_dir, half = os.path.join(root, "odd"), tmp_path / "half"
+    raw = RawTables(spark, data_dir)
+    for table in ("country_codes", "name_aliases"):
+        raw.stored(table).write.parquet(str(half / f"{table}.parquet"))
+    raw.stored("energy_deltas").where("file_name < 'energy_delta_20240101'").write.parquet(str(half / "energy_deltas.parquet"))
+    whole = sorted(map(str, job(spark, data_dir).collect()))
+    history = f"test-{name}-{tmp_path.name}"
+    assert 0 < job(spark, str(half), history=history).count() <= len(whole)
+    for _ in range(2):
+        found = job(spark, data_dir, history=history)
+        assert sorted(map(str, found.collect())) == whole
+        rows = spark.table(f"carbonlens.{name}").count()
+    assert rows == spark.table(f"carbonlens.{name}").distinct().count()
