@@ -537,10 +537,16 @@ def time_split_backtest(spark: SparkSession, data_dir: str, split_year: int = 20
                         horizon: int = HORIZON) -> DataFrame:
     """Refit the recipe on history up to ``split_year`` and score the next ``horizon`` years."""
     recipe = Recipe(spark, data_dir, last_year=split_year, tier_last_year=split_year)
+    return backtest_errors(recipe, recipe.forecast(), horizon)
+
+
+def backtest_errors(recipe: Recipe, forecast: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Errors (tonnes) of ``forecast`` in the years after the recipe's history, beside repeating the last value."""
+    split_year = recipe.last_year
     actual = recipe.features().where((F.col("year") > split_year) & (F.col("year") <= split_year + horizon))
     actual = actual.select("country", "year", F.col(LABEL).alias("__actual"))
     base = recipe.features().where(F.col("year") == split_year).select("country", F.col(LABEL).alias("__base"))
-    rows = actual.join(recipe.forecast().select("country", "year", F.col(LABEL).alias("__pred")),
+    rows = actual.join(forecast.select("country", "year", F.col(LABEL).alias("__pred")),
                        ["country", "year"]).join(base, "country", "left")
     per = rows.groupBy("country").agg(
         F.avg(F.abs(F.col("__actual") - F.col("__pred"))).alias("mae"),
