@@ -155,10 +155,15 @@ def iterative_impute(df: DataFrame, columns: list[str], max_depth: int = 5,
     return work.select(*df.columns)
 
 
+def unfilled_features(raw: RawTables) -> DataFrame:
+    """The features of all listed countries as delivered, gaps included."""
+    return merged_features(co2_panel(raw.co2_wide, raw.name_aliases, raw.country_codes),
+                           energy_totals(raw.energy_co2, raw.name_aliases, raw.country_codes))
+
+
 def feature_table(raw: RawTables) -> DataFrame:
     """The imputed feature table: one row per modelled country and year."""
-    merged = merged_features(co2_panel(raw.co2_wide, raw.name_aliases, raw.country_codes),
-                             energy_totals(raw.energy_co2, raw.name_aliases, raw.country_codes))
+    merged = unfilled_features(raw)
     kept = sparse_countries(merged).where(~F.col("excluded")).select("country")
     rows = merged.join(kept, "country", "left_semi")
     return iterative_impute(rows, IMPUTED).select(*FEATURE_COLUMNS)
@@ -560,8 +565,7 @@ def backtest_errors(recipe: Recipe, forecast: DataFrame, horizon: int = HORIZON)
 
 def run_sparse_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return sparse_countries(merged_features(co2_panel(raw.co2_wide, raw.name_aliases, raw.country_codes),
-                                            energy_totals(raw.energy_co2, raw.name_aliases, raw.country_codes)))
+    return sparse_countries(unfilled_features(raw))
 
 
 def run_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

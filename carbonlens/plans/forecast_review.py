@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carbonlens.functions.numeric import pct_change, ratio
 from carbonlens.operators.reshape import rank_desc
-from carbonlens.plans.forecast import FEATURES, LABEL, Recipe, backtest_errors, emissions_forecast, with_tiers
+from carbonlens.plans.forecast import FEATURES, LABEL, Recipe, backtest_errors, emissions_forecast, unfilled_features, with_tiers
 
 SPLIT_YEAR, OUTLOOK_YEAR = 2010, 2030
 
@@ -54,6 +54,22 @@ def outlook(features: DataFrame, projected: DataFrame, forecast: DataFrame, last
         ratio(F.lit(100.0) * F.col("co2_2030"), F.col("total")).alias("share_2030"), rank_desc(F.col("co2_2030")).alias("rank"))
 
 
+def emission_intensity(features: DataFrame, merged: DataFrame) -> DataFrame:
+    """Kilograms of CO2 per dollar of GDP, ranked within each year, largest first.
+
+    ``merged`` has the features before imputation; ``imputed`` marks rows whose
+    emissions or GDP were missing there.
+    """
+    gaps = merged.select("country", "year", (F.col(LABEL).isNull() | F.col("gdp").isNull()).alias("imputed"))
+    rows = features.join(gaps, ["country", "year"]).withColumn("kg_per_dollar", ratio(F.lit(1000.0) * F.col(LABEL), F.col("gdp")))
+    return rows.select("country", "year", LABEL, "gdp", "kg_per_dollar", rank_desc(F.col("kg_per_dollar"), ["year"]).alias("rank"), "imputed")
+
+
+def run_emission_intensity_of_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+    recipe = Recipe(spark, data_dir)
+    return emission_intensity(recipe.features(), unfilled_features(recipe.raw))
+
+
 def run_forecast_error_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_error_sources(split_recipe(spark, data_dir))
 

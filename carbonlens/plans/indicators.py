@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from carbonlens.functions.numeric import pct_change, ratio
 from carbonlens.operators.reshape import rank_desc
 from carbonlens.operators.rows import keep_least
-from carbonlens.plans.warehouse import ALL_SOURCES, G20, TOTAL_SOURCES, WORLD, Warehouse, store_warehouse
+from carbonlens.plans.quality import repair_domain
+from carbonlens.plans.warehouse import ALL_SOURCES, G20, TOTAL_SOURCES, WORLD, Warehouse, kept_plants, store_warehouse
 from carbonlens.sources.store import TableStore
 
 
@@ -268,6 +269,27 @@ def consumption_vs_emissions(clean_co2: DataFrame, country_codes: DataFrame) ->
         F.count_if((F.col("x") > F.col("old_x")) & (F.col("y") < F.col("old_y"))).alias("decoupled_years"))
 
 
+#: Fuels of plants that count as renewable capacity.
+RENEWABLE_FUELS = ["biomass", "geothermal", "hydro", "solar", "wave and tidal", "wind"]
+
+
+def renewable_capacity_vs_consumption(plants: DataFrame, source_named: DataFrame, year: int = 2020) -> DataFrame:
+    """Renewable share of each country's installed capacity beside that of its energy consumption.
+
+    ``plants`` has country, fuel and capacity_mw; unknown capacities add nothing.
+    """
+    renewable = F.when(F.col("fuel").isin(RENEWABLE_FUELS), F.col("capacity_mw"))
+    capacity = plants.groupBy("country").agg(F.coalesce(F.sum("capacity_mw"), F.lit(0.0)).alias("capacity_mw"),
+                                             F.coalesce(F.sum(renewable), F.lit(0.0)).alias("renewable_mw"))
+    is_renewable = F.col("source") == "renewables"
+    consumption = source_named.where(F.col("year") == year).groupBy("country").agg(ratio(
+        F.lit(100.0) * F.sum(F.when(is_renewable, F.col("consumptionElectricity"))),
+        F.sum(F.when(~is_renewable, F.col("consumptionElectricity")))).alias("consumption_share"))
+    shares = capacity.join(consumption, "country", "left").withColumn("capacity_share", ratio(F.lit(100.0) * F.col("renewable_mw"), F.col("capacity_mw")))
+    return shares.select("country", "capacity_mw", "renewable_mw", "capacity_share", "consumption_share",
+                         (F.col("capacity_share") - F.col("consumption_share")).alias("gap"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _named_plants(wh: Warehouse) -> DataFrame:
@@ -355,6 +377,15 @@ def run_consumption_vs_emissions(spark, data_dir: str) -> DataFrame:
     return consumption_vs_emissions(wh.clean_energy_co2, wh.country_codes)
 
 
+def run_renewable_capacity_vs_consumption(spark, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    kept = kept_plants(wh.raw.plants_raw, wh.aliases, wh.dim_country, wh.dim_source)
+    plants = (kept.join(repair_domain(wh.raw.plants_raw).select("gppd_idnr", "capacity_mw"), "gppd_idnr")
+              .join(wh.dim_country.select("idCountry", "country"), "idCountry")
+              .join(F.broadcast(wh.dim_source.selectExpr("idSource AS idPrimaryFuel", "source AS fuel")), "idPrimaryFuel"))
+    return renewable_capacity_vs_consumption(plants, wh.source_country_named())
+
+
 #: The dashboard's tables, each computed from one state of the star schema.
 DASHBOARD = {
     "top_emitters": lambda wh: top_emitters(wh.emission_named()),

@@ -174,7 +174,12 @@ def fact_emission(clean_co2: DataFrame, country_codes: DataFrame, countries: Dat
 
 def fact_plant(plants_raw: DataFrame, aliases: DataFrame, countries: DataFrame,
                sources: DataFrame) -> DataFrame:
-    """One row per country and plant name, with fuel id and parsed coordinates.
+    """One row per country and plant name, with fuel id and parsed coordinates."""
+    return kept_plants(plants_raw, aliases, countries, sources).select("idCountry", "idPrimaryFuel", "namePlant", "latitude", "longitude")
+
+
+def kept_plants(plants_raw: DataFrame, aliases: DataFrame, countries: DataFrame, sources: DataFrame) -> DataFrame:
+    """The plants of the plant fact, with the id of the raw row that each comes from.
 
     Per (idCountry, namePlant) the row with the smallest gppd_idnr wins, so
     exact repeats and later moved copies vanish.
@@ -189,9 +194,8 @@ def fact_plant(plants_raw: DataFrame, aliases: DataFrame, countries: DataFrame,
     df = names.canonicalize(df, "country_long", aliases, names.COUNTRY)
     df = attach_id(df, "country_long", countries, "country", "idCountry")
     df = attach_id(df, "fuel", sources, "source", "idSource", "idPrimaryFuel", broadcast=True)
-    df = keep_least(df.select("idCountry", "namePlant", "gppd_idnr", "idPrimaryFuel", "latitude", "longitude"),
-                    ["idCountry", "namePlant"], ["gppd_idnr"])
-    return df.select("idCountry", "idPrimaryFuel", "namePlant", "latitude", "longitude")
+    return keep_least(df.select("idCountry", "namePlant", "gppd_idnr", "idPrimaryFuel", "latitude", "longitude"),
+                      ["idCountry", "namePlant"], ["gppd_idnr"])
 
 
 def one_row_per_year(clean_wide: DataFrame, key: str = "country") -> DataFrame:

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from carbonlens.plans import forecast, forecast_review
+from carbonlens.plans import forecast, forecast_review, indicators
 
 
 def test_errors_equal_the_backtest_and_name_the_weak_part(spark, root):
@@ -39,3 +39,21 @@ def test_outlook(spark):
     later = spark.createDataFrame([("a", 2030, 15.0, 1.0), ("b", 2030, 5.0, 8.0), ("b", 2029, 50.0, 80.0)], features.schema)
     found = sorted(map(tuple, forecast_review.outlook(features, later, later, 2020).collect()))
     assert found == [("a", 2020, 10.0, 15.0, 50.0, 2.0, 1.0, -50.0, 75.0, 1), ("b", 2018, 0.0, 5.0, None, 4.0, 8.0, 100.0, 25.0, 2)]
+
+
+def test_emission_intensity(spark):
+    """Rows made up for this test: a tie, a GDP of 0 and an imputed cell."""
+    schema = "country string, year int, co2emissions double, gdp double"
+    filled = spark.createDataFrame([("a", 2000, 2.0, 4.0), ("b", 2000, 1.0, 2.0), ("c", 2000, 9.0, 0.0), ("d", 2000, 1.0, 4.0), ("a", 2001, 1.0, 1.0)], schema)
+    raw = spark.createDataFrame([("a", 2000, 2.0, 4.0), ("b", 2000, 1.0, None), ("c", 2000, 9.0, 0.0), ("d", 2000, 1.0, 4.0), ("a", 2001, None, 1.0)], schema)
+    found = sorted(tuple(r)[:2] + tuple(r)[4:] for r in forecast_review.emission_intensity(filled, raw).collect())
+    assert found == [("a", 2000, 500.0, 1, False), ("a", 2001, 1000.0, 1, True), ("b", 2000, 500.0, 1, True), ("c", 2000, None, None, False), ("d", 2000, 250.0, 3, False)]
+
+
+def test_renewable_capacity(spark):
+    """Plants and consumption made up for this test."""
+    plants = spark.createDataFrame([("a", "wind", 3.0), ("a", "coal", 1.0), ("a", "solar", None), ("b", "hydro", None)], "country string, fuel string, capacity_mw double")
+    used = spark.createDataFrame([("a", 2020, "renewables", 2.0), ("a", 2020, "wind", 2.0), ("a", 2020, "oil", 6.0), ("a", 2019, "oil", 50.0)],
+                                 "country string, year int, source string, consumptionElectricity double")
+    found = sorted(map(tuple, indicators.renewable_capacity_vs_consumption(plants, used).collect()))
+    assert found == [("a", 4.0, 3.0, 75.0, 25.0, 50.0), ("b", 0.0, 0.0, None, None, None)]
