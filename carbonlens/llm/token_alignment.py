@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 from carbonlens.llm.shared import stored
 from carbonlens.llm.tokens import byte_of_letter
 
-BLOCK_CHARACTERS = 8_000_000    # texts that a task aligns together; a longer text is a block of its own
+BLOCK_CHARACTERS = 4_000_000    # texts that a task aligns together; a longer text is a block of its own
 PIECES_PER_CALL = 5_000         # pieces that a tokenizer gets as one string
 PAIRS_PER_SLICE = 8_000_000     # id pairs whose counts are broadcast at once, 17 bytes each
 LONG_PIECE = 1_000              # characters; such a piece is encoded alone
