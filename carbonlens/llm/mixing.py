@@ -4,39 +4,41 @@ Documents are grouped by the set of sources they belong to. A minimum-cost
 flow decides how many words each group gives to each source: every further
 pass over a group costs more than the one before, so words are repeated only
 where a source needs it. Seeded hashes then decide which documents supply
-them. Only per-group and per-source sums reach the driver.
+them. Sources, targets and groups stay in Spark tables, so there may be as many
+of them as a corpus has web hosts. Only sources that share documents need the
+flow; each set of such sources is routed in a task of its own.
 """
 
 from __future__ import annotations
 
-from collections import deque
+import heapq
+import math
+from collections import defaultdict, deque
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from carbonlens.llm.components import connected_components
 from carbonlens.llm.shared import stored, word_count
+from carbonlens.operators.scan import number_within
 
-#: Groups are routed in the driver's memory; more of them are refused.
-MOST_GROUPS = 100_000
-SLICES = 65_536
 
-
-def weighted_targets(sizes: dict[str, int], weights: dict[str, float], share: float, most_passes: float) -> dict[str, float]:
-    """Split ``share`` of all words by weight, no source above ``most_passes`` times its size.
+def weighted_targets(sources: DataFrame, share: float, most_passes: float) -> DataFrame:
+    """Add ``target``: ``share`` of all words split by ``weight``, no source above ``most_passes`` times its ``size``.
 
     What a full source cannot take is shared again by weight among the others,
-    until no target is above its limit.
+    until no target is above its limit. Each round is one aggregate of the
+    table; it raises the words per unit of weight that the open sources get.
     """
-    targets, left, open_ = {}, share * sum(sizes.values()), set(sizes)
-    while open_:
-        total = sum(weights[s] for s in open_)
-        full = {s for s in open_ if left * weights[s] / total > most_passes * sizes[s]}
-        if not full:
-            return targets | {s: left * weights[s] / total for s in open_}
-        for source in full:
-            targets[source] = float(most_passes * sizes[source])
-        left -= sum(targets[s] for s in full)
-        open_ -= full
-    return targets
+    limit, level, full_before = F.col("size") * most_passes, 0.0, None
+    while True:
+        full = limit < F.lit(level) * F.col("weight")
+        found = sources.agg(F.count_if(full).alias("full"), F.sum("size").alias("size"), F.sum(F.when(full, limit)).alias("filled"),
+                            F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
+        if found["full"] == full_before:
+            return sources.withColumn("target", F.least(limit.cast("double"), F.lit(level) * F.col("weight")))
+        full_before = found["full"]
+        level = (share * found["size"] - (found["filled"] or 0)) / found["open"] if found["open"] else math.inf
 
 
 def route(groups: list[tuple[tuple[str, ...], int]], targets: dict[str, float], most_passes: int) -> list[int]:
@@ -44,15 +46,32 @@ def route(groups: list[tuple[tuple[str, ...], int]], targets: dict[str, float],
 
     ``groups`` has each group's sources and size. Pass p over a group costs p
     per word. Augments along cheapest paths from the sources' open demand,
-    which may move words of a shared group from one source to another.
+    which may move words of a shared group from one source to another. A path
+    is found in a time that depends on the number of sources, not of groups.
     """
     demand = {s: round(t) for s, t in sorted(targets.items())}
     taken = [0] * len(groups)
-    given: dict[tuple[int, str], int] = {}
-    of_source: dict[str, list[int]] = {s: [] for s in demand}
-    for g, (sources, _) in enumerate(groups):
-        for source in sources:
-            of_source[source].append(g)
+    given: dict[tuple[int, str], int] = defaultdict(int)
+    # Per source: its groups by their next pass, and the groups of it that serve another source.
+    room: dict[str, list[tuple[int, int]]] = {s: [] for s in demand}
+    lent: dict[str, dict[str, dict[int, None]]] = {s: defaultdict(dict) for s in demand}
+    for g, (sources, size) in enumerate(groups):
+        for source in sources if size else ():
+            room[source].append((1, g))  # in order, so already a heap
+
+    def next_pass(source: str) -> tuple[int, int] | None:
+        """The source's group with the cheapest next pass; passes noted earlier may have been used since."""
+        heap = room[source]
+        while heap:
+            noted, g = heap[0]
+            current = taken[g] // groups[g][1] + 1
+            if current > most_passes:
+                heapq.heappop(heap)
+            elif current > noted:
+                heapq.heapreplace(heap, (current, g))
+            else:
+                return heap[0]
+        return None
 
     def cheapest(start: str) -> tuple[int, list[tuple[int, str]]] | None:
         """A group with room, and the (group, source) steps that lead to it."""
@@ -60,18 +79,24 @@ def route(groups: list[tuple[tuple[str, ...], int]], targets: dict[str, float],
         queue, best = deque([start]), None
         while queue:
             source = queue.popleft()
-            for g in of_source[source]:
-                sources, size = groups[g]
-                if taken[g] < most_passes * size:
-                    found = (taken[g] // size + 1, len(came[source]), g)
-                    if best is None or found < best[0]:
-                        best = found, [*came[source], (g, source)]
-                for other in sources:
-                    if other not in came and given.get((g, other), 0):
-                        came[other] = [*came[source], (g, source)]
-                        queue.append(other)
+            if free := next_pass(source):
+                found = (free[0], len(came[source]), free[1])
+                if best is None or found < best[0]:
+                    best = found, [*came[source], (free[1], source)]
+            for other, through in lent[source].items():
+                if through and other not in came:
+                    came[other] = [*came[source], (next(iter(through)), source)]
+                    queue.append(other)
         return best and (best[0][2], best[1])
 
+    def give(g: int, receiver: str, amount: int) -> None:
+        given[g, receiver] += amount
+        for source in groups[g][0]:
+            if source != receiver and given[g, receiver]:
+                lent[source][receiver][g] = None
+            elif source != receiver:
+                lent[source][receiver].pop(g, None)
+
     for source in demand:
         while demand[source] and (found := cheapest(source)):
             last, steps = found
@@ -80,14 +105,55 @@ def route(groups: list[tuple[tuple[str, ...], int]], targets: dict[str, float],
             for (g, _), (_, follower) in zip(steps, steps[1:]):
                 amount = min(amount, given[g, follower])
             for i, (g, receiver) in enumerate(steps):
-                given[g, receiver] = given.get((g, receiver), 0) + amount
+                give(g, receiver, amount)
                 if i + 1 < len(steps):
-                    given[g, steps[i + 1][1]] -= amount
+                    give(g, steps[i + 1][1], -amount)
             taken[last] += amount
             demand[source] -= amount
     return taken
 
 
+def supplies(groups: DataFrame, weight_cycle: tuple[float, ...], share: float, most_passes: int) -> DataFrame:
+    """What each group of documents supplies, from its ``sources`` and ``size``.
+
+    Adds ``source_size`` and ``target``, summed over the group's sources, and
+    ``given``. A source that shares no document with another one fills its own
+    target. The others are routed by ``route``, one task for each set of
+    sources that documents connect; it holds one row for each combination of
+    these sources that occurs.
+    """
+    member = groups.select("group", F.explode("sources").alias("source"), F.col("size").alias("words"))
+    sizes = number_within(member.groupBy("source").agg(F.sum("words").alias("size")), [], ["source"], "place")
+    cycle = F.array(*[F.lit(float(w)) for w in weight_cycle])
+    weighted = stored(sizes.withColumn("weight", F.get(cycle, (F.col("place") - 1) % len(weight_cycle))), "sources")
+    links = groups.where(F.size("sources") > 1).select(F.get("sources", F.lit(0)).alias("a"), F.explode("sources").alias("b"))
+    sets = connected_components(links).withColumnRenamed("node", "source")
+    targets = weighted_targets(weighted, share, most_passes).join(sets, "source", "left")
+    of_group = member.join(targets, "source").groupBy("group").agg(
+        F.sum("size").alias("source_size"), F.sum("target").alias("target"), F.min("component").alias("component"),
+        F.collect_list(F.struct("source", "target")).alias("targets"))
+    planned = stored(groups.join(of_group, "group", "left"), "groups")
+
+    def routed(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("group", ignore_index=True)
+        wanted = {t["source"]: t["target"] for targets in rows["targets"] for t in targets}
+        rows["given"] = route([(tuple(s), int(n)) for s, n in zip(rows["sources"], rows["size"])], wanted, most_passes)
+        return rows[["group", "size", "source_size", "target", "given"]]
+
+    alone = planned.where("component is null").select(
+        "group", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
+        F.coalesce(F.round("target").cast("long"), F.lit(0)).alias("given"))
+    shared = planned.where("component is not null").groupBy("component").applyInPandas(
+        routed, "group string, size long, source_size long, target double, given long")
+    return alone.unionByName(shared)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as keep it apart from the columns of ``df``."""
+    longest = max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0)
+    return ["_" * (longest + 1) + name for name in names]
+
+
 def mix_sources(documents: DataFrame, sources: Column, weight_cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most_passes: int = 2, seed: int = 11, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add to each document how many of its words the mix takes.
@@ -106,43 +172,34 @@ def mix_sources(documents: DataFrame, sources: Column, weight_cycle: tuple[float
 
     Null or wordless texts have size 0 and are never taken. A document without
     any source is not taken. Input columns with the names of the new ones are
-    replaced; an empty table gives an empty result.
+    replaced, all others stay; an empty table gives an empty result.
     """
-    group = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))))
-    documents = documents.withColumns({
-        "size": word_count(F.col(text_column)), "_group": F.coalesce(F.to_json(group), F.lit("[]")),
-        "_order": F.xxhash64(F.col(id_column).cast("string"), F.col(text_column), F.lit(seed))})
-    slim = stored(documents.select(group.alias("sources"), "_group", "_order", "size"), "sizes")
-    rows = slim.groupBy("_group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).orderBy("_group").limit(MOST_GROUPS + 1).collect()
-    if len(rows) > MOST_GROUPS:
-        raise ValueError(f"more than {MOST_GROUPS} combinations of sources")
-
-    sizes: dict[str, int] = {}
-    for row in rows:
-        for source in row["sources"] or []:
-            sizes[source] = sizes.get(source, 0) + row["size"]
-    weights = {s: weight_cycle[i % len(weight_cycle)] for i, s in enumerate(sorted(sizes))}
-    targets = weighted_targets(sizes, weights, share, most_passes)
-    supply = route([(tuple(r["sources"] or ()), r["size"]) for r in rows], targets, most_passes)
-    plan = documents.sparkSession.createDataFrame(
-        [(r["_group"], sum(sizes[s] for s in r["sources"] or []), float(sum(targets[s] for s in r["sources"] or [])),
-          given // max(r["size"], 1), given % max(r["size"], 1)) for r, given in zip(rows, supply)],
-        "_group string, source_size long, target double, _passes long, _rest long")
+    mix, key, plan = unused_names(documents, "mix", "key", "plan")
+    named = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))))
+    documents = documents.withColumn(mix, F.struct(
+        F.coalesce(F.to_json(named), F.lit("[]")).alias("group"), word_count(F.col(text_column)).alias("size"),
+        F.xxhash64(F.col(id_column).cast("string"), F.col(text_column), F.lit(seed)).alias("order")))
+    slim = stored(documents.select(named.alias("sources"), f"{mix}.*"), "sizes")
+    groups = stored(slim.groupBy("group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "groups")
+    supply = stored(supplies(groups, weight_cycle, share, most_passes).selectExpr(
+        "group", "source_size", "target", "given div greatest(size, 1) as passes", "given % greatest(size, 1) as rest"), "supplies")
 
     # The order at which a group's last, partial pass ends: first the slice of hashes, then the hash in it.
-    slice_ = F.shiftright("_order", 48)
-    slices = slim.groupBy("_group", slice_.alias("slice")).agg(F.sum("size").alias("size"))
-    up_to = Window.partitionBy("_group").orderBy("slice")
-    cut = (slices.withColumn("before", F.sum("size").over(up_to) - F.col("size")).join(F.broadcast(plan), "_group")
-           .where((F.col("before") <= F.col("_rest")) & (F.col("_rest") < F.col("before") + F.col("size"))).select("_group", "slice", "before", "_rest"))
-    last = (slim.join(F.broadcast(cut), ["_group"]).where(slice_ == F.col("slice"))
-            .groupBy("_group", "_order", "before", "_rest").agg(F.sum("size").alias("_last_size"))
-            .withColumn("before", F.col("before") + F.sum("_last_size").over(Window.partitionBy("_group").orderBy("_order")) - F.col("_last_size"))
-            .where((F.col("before") <= F.col("_rest")) & (F.col("_rest") < F.col("before") + F.col("_last_size")))
-            .select("_group", F.col("_order").alias("_last"), (F.col("_rest") - F.col("before")).alias("_last_words"), "_last_size"))
-    ends = plan.join(last, "_group", "left")
-    partial = (F.when(F.col("_order") < F.col("_last"), F.col("size"))
-               .when(F.col("_order") == F.col("_last"), F.expr("size * _last_words div _last_size")).otherwise(0))
-    return (documents.drop("source_size", "target", "taken").join(F.broadcast(ends), "_group")
-            .withColumn("taken", (F.col("_passes") * F.col("size") + F.coalesce(partial, F.lit(0))).cast("long"))
-            .drop("_group", "_order", "_passes", "_rest", "_last", "_last_words", "_last_size"))
+    # The small tables are stored, so that Spark knows their sizes and broadcasts those that are small enough.
+    slice_ = F.shiftright("order", 48)
+    ends_here = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))
+    slices = slim.groupBy("group", slice_.alias("slice")).agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("group").orderBy("slice")) - F.col("words")
+    cut = stored(slices.withColumn("before", before).join(supply, "group").where(ends_here).select("group", "slice", "before", "rest"), "cuts")
+    before = F.col("before") + F.sum("words").over(Window.partitionBy("group").orderBy("order")) - F.col("words")
+    last = (slim.join(cut, "group").where(slice_ == F.col("slice")).groupBy("group", "order", "before", "rest").agg(F.sum("size").alias("words"))
+            .withColumn("before", before).where(ends_here)
+            .select("group", F.col("order").alias("last"), (F.col("rest") - F.col("before")).alias("last_words"), F.col("words").alias("last_size")))
+    ends = stored(supply.join(last, "group", "left"), "ends").select(F.col("group").alias(key), F.struct("*").alias(plan))
+
+    size, order = F.col(f"{mix}.size"), F.col(f"{mix}.order")
+    partial = (F.when(order < F.col(f"{plan}.last"), size)
+               .when(order == F.col(f"{plan}.last"), F.expr(f"{mix}.size * {plan}.last_words div {plan}.last_size")).otherwise(0))
+    return documents.join(ends, F.col(f"{mix}.group") == F.col(key)).withColumns({
+        "size": size, "source_size": F.col(f"{plan}.source_size"), "target": F.col(f"{plan}.target"),
+        "taken": (F.col(f"{plan}.passes") * size + F.coalesce(partial, F.lit(0))).cast("long")}).drop(mix, key, plan)

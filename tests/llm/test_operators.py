@@ -25,6 +25,7 @@ from carbonlens.llm.tokens import PieceEncoder, tokenizer_path
 from carbonlens.llm.url_filter import judge_urls
 from carbonlens.llm.vector_dedup import near_vectors
 from pyspark.sql import functions as F
+from tests.llm.plain_mix import plain_flow
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -187,13 +188,46 @@ def test_quality_rules_match_plain_python(spark):
     assert [r["base_failed"] for r in found] == [False, False, True, True, True, True, True]
 
 
-def test_targets_and_flow():
-    assert weighted_targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 1.0, 2) == pytest.approx({"a": 20, "b": 380 / 3, "c": 190 / 3})
+def test_targets_and_flow(spark):
+    sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0)], "source string, size long, weight double")
+    found = {r["source"]: r["target"] for r in weighted_targets(sources, 1.0, 2).collect()}
+    assert found == pytest.approx({"a": 20, "b": 380 / 3, "c": 190 / 3})
     # The shared group must serve a, which has nothing else, although b is asked first.
     assert route([(("a", "b"), 10), (("b",), 10)], {"a": 20.0, "b": 20.0}, 2) == [20, 20]
     assert route([(("b", "a"), 10), (("b",), 10)], {"a": 10.0, "b": 10.0}, 2) == [10, 10]
 
 
+def test_the_flow_is_as_large_and_cheap_as_a_plain_one():
+    random = np.random.default_rng(3)
+    for _ in range(150):
+        groups = [(tuple(s for s in "abcd" if random.random() < 0.5) or ("a",), int(random.integers(0, 6))) for _ in range(random.integers(1, 8))]
+        demand = {s: int(random.integers(0, 12)) for s in "abcd"}
+        taken = route(groups, demand, 2)
+        cost = sum(t + max(t - size, 0) for t, (_, size) in zip(taken, groups))
+        assert (sum(taken), cost) == plain_flow(groups, demand, 2) and all(t <= 2 * size for t, (_, size) in zip(taken, groups))
+
+
+def test_mix_of_very_many_sources_some_of_which_share_documents(spark):
+    """More sources than a driver should route: most stand alone, some pairs share documents."""
+    rows = spark.range(120_000).selectExpr(
+        "id as doc_id", "repeat('w ', cast(id % 7 as int)) as text", "'mine' as _mix", "'mine' as __key",
+        "case when id % 1000 = 0 then array(concat('h', id), concat('h', id + 1)) when id % 5000 = 7 then array() else array(concat('h', id)) end as hosts")
+    found = mix_sources(rows, F.col("hosts")).toPandas()
+    assert len(found) == 120_000 and set(found["_mix"]) == set(found["__key"]) == {"mine"}
+    size, hosts = {}, dict(zip(found["doc_id"], found["hosts"]))
+    for doc, words in zip(found["doc_id"], found["size"]):
+        for host in hosts[doc]:
+            size[host] = size.get(host, 0) + words
+    weights = {host: (5, 2, 1)[i % 3] for i, host in enumerate(sorted(size))}
+    level = (found["target"] / found["hosts"].map(lambda h: sum(weights[s] for s in h) or np.inf)).max()
+    alone = found[(found["hosts"].map(len) == 1) & (found["doc_id"] % 1000 > 1)]
+    wanted = [min(2 * size[h[0]], level * weights[h[0]]) for h in alone["hosts"]]
+    assert np.allclose(alone["target"], wanted) and (abs(alone["taken"] - alone["target"]) <= 0.5).all()
+    total = sum(min(2 * n, level * weights[h]) for h, n in size.items())
+    assert total == pytest.approx(1.5 * sum(size.values())) and (found["taken"] <= 2 * found["size"]).all()
+    assert (found["taken"][found["hosts"].map(len) == 0] == 0).all()
+
+
 def test_mix_meets_its_targets(documents):
     rows = mix_sources(documents, F.array("source")).collect()
     assert len(rows) == documents.count() and all(0 <= r["taken"] <= 2 * r["size"] for r in rows)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 import corpus_pipeline
-from carbonlens.llm.mixing import weighted_targets
+from tests.llm.plain_mix import plain_targets
 
 
 def test_each_stage_keeps_its_promise(spark, root):
@@ -47,7 +47,7 @@ def test_the_mix_takes_documents_whole_whatever_their_ids(spark):
     taken = Counter(r["text"] for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
     assert set(taken) <= {text for _, text, _ in rows}
     size = {source: sum(len(text.split()) for _, text, s in rows if s == source) for source in "abc"}
-    for source, target in weighted_targets(size, {"a": 5, "b": 2, "c": 1}, 1.5, 2).items():
+    for source, target in plain_targets(size, {"a": 5, "b": 2, "c": 1}, 1.5, 2).items():
         assert abs(sum(len(text.split()) * times for text, times in taken.items() if text[0] == source) - target) <= 5
 
 
