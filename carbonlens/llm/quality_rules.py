@@ -12,9 +12,11 @@ from carbonlens.llm.shared import WORD
 
 SPACES, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 BUCKETS = 10_000
+GRAMS = 3  # at each word
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Mean log-likelihood ratio per gram below which a text is rejected.
-MIN_RATIO = -0.6
+#: Mean log-likelihood ratio per gram below which a text is rejected: the middle of the gap
+#: between texts labelled as bad (at most -0.7) and as good (at least -0.1).
+MIN_RATIO = -0.4
 
 
 def after(array: Column, places: int) -> Column:
@@ -58,9 +60,15 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     return counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_sorted", "_same", "_places")
 
 
-def gram_buckets(word: Column) -> list[Column]:
-    """Hash buckets of a word's grams: the word itself and its last three characters."""
-    return [F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int") for gram in (word, F.substring(word, -3, 3))]
+def with_next(words: Column) -> Column:
+    """Each word with the one that follows it; an empty one after the last."""
+    return F.zip_with(words, after(words, 1), lambda word, following: F.struct(word.alias("word"), F.coalesce(following, F.lit("")).alias("next")))
+
+
+def gram_buckets(pair: Column) -> list[Column]:
+    """Hash buckets of the grams at a word: the word itself, its last three characters, and the word with the next one."""
+    word = pair["word"]
+    return [F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int") for gram in ([word], [F.substring(word, -3, 3)], [word, pair["next"]])]
 
 
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
@@ -73,8 +81,8 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str =
     """
     trusted = trusted.select(F.col(id_column).alias("_id")).where("_id is not null").distinct().withColumn("_trusted", F.lit(1))
     marked = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(trusted), "_id", "left")
-    words = with_words(marked, "_text").select("_trusted", F.explode("_words").alias("word"))
-    counts = (words.select("_trusted", F.explode(F.array(gram_buckets(F.col("word")))).alias("bucket")).groupBy("bucket")
+    pairs = with_words(marked, "_text").select("_trusted", F.explode(with_next(F.col("_words"))).alias("pair"))
+    counts = (pairs.select("_trusted", F.explode(F.array(gram_buckets(F.col("pair")))).alias("bucket")).groupBy("bucket")
               .agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect())
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     for row in counts:
@@ -98,10 +106,10 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, id_column: str
     are replaced; all others stay. An empty table gives an empty result.
     """
     ratios = F.lit(likelihood_ratios(documents, trusted, id_column, text_column))
-    total = F.aggregate("_words", F.lit(0.0), lambda sum_, word: sum_ + sum(F.get(ratios, bucket) for bucket in gram_buckets(word)))
+    total = F.aggregate(with_next(F.col("_words")), F.lit(0.0), lambda sum_, pair: sum_ + sum(F.get(ratios, bucket) for bucket in gram_buckets(pair)))
     scored = with_counts(with_words(documents, text_column).withColumn("ratio", total), text_column).drop("_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = (scored.withColumn("ratio", F.col("ratio") / F.greatest(2 * F.col("n_words"), F.lit(1)))
+    judged = (scored.withColumn("ratio", F.col("ratio") / F.greatest(GRAMS * F.col("n_words"), F.lit(1)))
               .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))
     # A filter on a generator's output stays above it. On plain columns, it would move
     # below the counts and evaluate them all again for each mention.

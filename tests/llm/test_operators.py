@@ -184,10 +184,19 @@ def test_quality_rules_match_plain_python(spark):
     assert [r["n_repeat_words"] for r in found] == [0, 12, 90, 0, 0, 0, 6]  # 1: four words, three times over
     assert [r["n_dup_lines"] for r in found] == [0, 0, 0, 2, 0, 0, 0]
     assert found[1]["n_symbols"] == junk.count("#") + junk.count("$")
+    assert [(r["n_words"], r["word_chars"]) for r in found] == [(len(t.split()), len("".join(t.split()))) for t in (t or "" for t in texts)]
     assert [r["kept"] for r in found] == [True, False, False, False, False, False, False]
     assert [r["base_failed"] for r in found] == [False, False, True, True, True, True, True]
 
 
+def test_the_order_of_words_counts_in_the_quality_ratio(spark):
+    """Texts made up for this test: the second has the trusted text's words in another order."""
+    words = made_up_words(21, 400)
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(sorted(words)))], "doc_id long, text string")
+    ratio = {r["doc_id"]: r["ratio"] for r in apply_quality_rules(rows, rows.where("doc_id = 1")).collect()}
+    assert ratio[1] > ratio[2] + 0.05
+
+
 def test_targets_and_flow(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0)], "source string, size long, weight double")
     found = {r["source"]: r["target"] for r in weighted_targets(sources, 1.0, 2).collect()}
