@@ -25,11 +25,13 @@ def after(array: Column, places: int) -> Column:
 
 
 def with_words(documents: DataFrame, text_column: str) -> DataFrame:
-    return documents.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD), F.lit(0)))
+    """Add ``_words`` and ``_pairs``, the hash of each word with the next one; for the last word, its own."""
+    documents = documents.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD), F.lit(0)))
+    return documents.withColumn("_pairs", F.zip_with("_words", after(F.col("_words"), 1), lambda a, b: F.xxhash64(a, b)))
 
 
 def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` to rows that have ``_words``.
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` to rows from ``with_words``.
 
     ``n_repeat_words`` counts the words that lie in a 3-word window found twice
     or more in the text, the first one included. Only where windows repeat are
@@ -38,8 +40,7 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     itself throughout.
     """
     text, words = F.coalesce(F.col(text_column), F.lit("")), F.col("_words")
-    pairs = F.zip_with(words, after(words, 1), lambda a, b: F.xxhash64(a, b))
-    windows = F.slice(F.zip_with(pairs, after(words, 2), lambda pair, c: F.xxhash64(pair, c)), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+    windows = F.slice(F.zip_with("_pairs", after(words, 2), lambda pair, c: F.xxhash64(pair, c)), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
     counted = documents.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
@@ -60,15 +61,13 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     return counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_sorted", "_same", "_places")
 
 
-def with_next(words: Column) -> Column:
-    """Each word with the one that follows it; an empty one after the last."""
-    return F.zip_with(words, after(words, 1), lambda word, following: F.struct(word.alias("word"), F.coalesce(following, F.lit("")).alias("next")))
+def bucket(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
 
 
-def gram_buckets(pair: Column) -> list[Column]:
-    """Hash buckets of the grams at a word: the word itself, its last three characters, and the word with the next one."""
-    word = pair["word"]
-    return [F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int") for gram in ([word], [F.substring(word, -3, 3)], [word, pair["next"]])]
+def word_buckets(word: Column) -> list[Column]:
+    """Hash buckets of a word's own grams: the word itself and its last three characters."""
+    return [bucket(F.xxhash64(gram)) for gram in (word, F.substring(word, -3, 3))]
 
 
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
@@ -81,8 +80,8 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str =
     """
     trusted = trusted.select(F.col(id_column).alias("_id")).where("_id is not null").distinct().withColumn("_trusted", F.lit(1))
     marked = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(trusted), "_id", "left")
-    pairs = with_words(marked, "_text").select("_trusted", F.explode(with_next(F.col("_words"))).alias("pair"))
-    counts = (pairs.select("_trusted", F.explode(F.array(gram_buckets(F.col("pair")))).alias("bucket")).groupBy("bucket")
+    words = with_words(marked, "_text").select("_trusted", F.inline(F.arrays_zip("_words", "_pairs")).alias("word", "pair"))
+    counts = (words.select("_trusted", F.explode(F.array(*word_buckets(F.col("word")), bucket(F.col("pair")))).alias("bucket")).groupBy("bucket")
               .agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect())
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     for row in counts:
@@ -106,8 +105,9 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, id_column: str
     are replaced; all others stay. An empty table gives an empty result.
     """
     ratios = F.lit(likelihood_ratios(documents, trusted, id_column, text_column))
-    total = F.aggregate(with_next(F.col("_words")), F.lit(0.0), lambda sum_, pair: sum_ + sum(F.get(ratios, bucket) for bucket in gram_buckets(pair)))
-    scored = with_counts(with_words(documents, text_column).withColumn("ratio", total), text_column).drop("_words")
+    total = (F.aggregate("_words", F.lit(0.0), lambda sum_, word: sum_ + sum(F.get(ratios, b) for b in word_buckets(word)))
+             + F.aggregate("_pairs", F.lit(0.0), lambda sum_, pair: sum_ + F.get(ratios, bucket(pair))))
+    scored = with_counts(with_words(documents, text_column).withColumn("ratio", total), text_column).drop("_words", "_pairs")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = (scored.withColumn("ratio", F.col("ratio") / F.greatest(GRAMS * F.col("n_words"), F.lit(1)))
               .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))
