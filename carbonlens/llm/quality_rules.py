@@ -14,8 +14,8 @@ SPACES, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 BUCKETS = 10_000
 GRAMS = 3  # at each word
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Mean log-likelihood ratio per gram below which a text is rejected: the middle of the gap
-#: between texts labelled as bad (at most -0.7) and as good (at least -0.1).
+#: Mean log-likelihood ratio per gram below which a text is rejected. Ratios leave a gap from
+#: -0.7 to -0.1 between junk and plain texts; this is its middle.
 MIN_RATIO = -0.4
 
 
