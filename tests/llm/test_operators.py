@@ -138,6 +138,24 @@ def test_pieces_give_the_tokens_of_the_library(documents):
         assert PieceEncoder(tokenizer_path(name), keeps_space).encode(texts) == library_ids(name, texts)
 
 
+def test_latin_words_are_merged_together(monkeypatch):
+    """Words of Latin letters, digits and marks get the library's ids without a call of its encoder for each."""
+    random = np.random.default_rng(5)
+    letters = [*"etaoinshrdlucmETAOIN0123456789.,;:-_%&#<>|()\"", "ß", "É", "ÿ", "ing", "tion", " ", "\n"]
+    texts = ["".join(random.choice(letters, random.integers(0, 60))) for _ in range(2000)]
+    encoder, left = PieceEncoder(tokenizer_path("word_bpe_49k.json"), keeps_space=False), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            left.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Watched())
+    assert encoder.encode(texts) == library_ids("word_bpe_49k.json", texts)
+    assert not any(left)
+
+
 def test_token_counts_are_those_of_the_library(spark, tmp_path):
     texts = [None, *mixed_texts(300), "One story ends here.\n\n<|endoftext|>Next story."]
     rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens long")
