@@ -9,6 +9,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from carbonlens.llm import prefix_trie as trie
@@ -62,6 +63,27 @@ def test_alignment_matches_brute_force(spark, monkeypatch, slice_pairs):
         assert (row["n_best"], row["count_sum"]) == (sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links))
 
 
+def test_aligned_blocks_are_stored_in_small_row_groups(spark, monkeypatch):
+    """Blocks are large rows, so a file of many must not be buffered, or read, as one."""
+    monkeypatch.setattr(token_alignment, "BLOCK_CHARACTERS", 100_000)
+    monkeypatch.setitem(token_alignment.SMALL_ROW_GROUPS, "parquet.block.size", 1 << 20)
+    folders, stored = [], token_alignment.stored
+
+    def watched(*arguments):
+        folders.append(stored(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(token_alignment, "stored", watched)
+    chance = random.Random(6)
+    rows = [(i, " ".join("".join(chance.choices("etaoinsh", k=6)) for _ in range(15_000))) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = token_alignment.align_tokens(documents, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    assert found.where("n_links > 0").count() == 40
+    sizes = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in folders[0].inputFiles()]
+    groups = [meta.row_group(i) for meta in sizes for i in range(meta.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 40 and max(group.num_rows for group in groups) <= 12
+
+
 @pytest.mark.parametrize("shard_paths", [100_000, 7])
 def test_trie_matches_brute_force(spark, monkeypatch, shard_paths):
     monkeypatch.setattr(trie, "SHARD_PATHS", shard_paths)
