@@ -56,6 +56,8 @@ def with_reasons(feed: DataFrame, country_codes: DataFrame, aliases: DataFrame)
     """Each feed line with ``reasons`` (the sorted rules it breaks) and ``__valid``.
 
     The rules are one SQL select list over the line and its canonical names.
+    Whether a line is valid depends on country, source and year alone; rules on
+    other columns are left out where ``feed`` does not have these columns.
     """
     df = with_canonical_names(feed, aliases)
     codes = country_codes.selectExpr("country AS __listed", "true AS __is_listed")
@@ -71,7 +73,9 @@ def with_reasons(feed: DataFrame, country_codes: DataFrame, aliases: DataFrame)
         "unknown_country": f"country IS NOT NULL AND NOT {known_country}",
         "unknown_source": f"source IS NOT NULL AND NOT coalesce({known_source}, false)",
     }
-    reasons = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in sorted(checks.items()))
+    needed = {"missing_changed_at": {"changed_at"}, "negative_value": {"consumption", "production"}}
+    reasons = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in sorted(checks.items())
+                        if needed.get(name, set()) <= set(feed.columns))
     valid = (f"coalesce(country IS NOT NULL AND {known_country} AND source IS NOT NULL AND {known_source} "
              f"AND year IS NOT NULL, false)")
     return df.selectExpr(*[names.quote(c) for c in feed.columns], "__country", "__source",

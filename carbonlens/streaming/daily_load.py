@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from carbonlens.operators.rows import keep_least
-from carbonlens.plans.feed import valid_lines
+from carbonlens.plans.feed import valid_lines, with_reasons
 from carbonlens.plans.warehouse import attach_id
 from carbonlens.sources import schemas
 from carbonlens.sources.store import CSV_READ_OPTIONS, TableStore
 
 KEY = ["idCountry", "year", "idSource"]
+#: What a load needs of a line; other columns of the files are not parsed.
+LINE = ["record_id", "file_name", "loaded_at", "country", "year", "source", "co2emissions"]
 TARGET = "idCountry int, year int, idSource int, co2emissions double, file_name string"
 LOG = "file_name string, rows_read long, rows_valid long, rows_inserted long"
 #: The feed writes times to the microsecond, which decides between lines of one file.
@@ -44,7 +46,11 @@ class DailyFactLoad:
     def start(self, fact_emission: DataFrame) -> None:
         """Store the initial load, unless the history has one already."""
         if self.target().isEmpty():
-            self.store.append(fact_emission.withColumn("file_name", F.lit(None).cast("string")), self.target_name, partition_by=["year"])
+            self._extend(fact_emission.withColumn("file_name", F.lit(None).cast("string")))
+
+    def _extend(self, rows: DataFrame) -> None:
+        """Append ``rows`` to the target, each year's from few tasks, so that later loads have few files to open."""
+        self.store.append(rows.hint("rebalance", "year"), self.target_name, partition_by=["year"])
 
     def add(self, lines: DataFrame) -> None:
         """Add the keys that ``lines`` bring first, and one line per new file to the log.
@@ -58,14 +64,14 @@ class DailyFactLoad:
             rows = attach_id(rows, "source", self.sources, "source", "idSource", broadcast=True)
             first = keep_least(rows.select(*KEY, F.coalesce("co2emissions", F.lit(0.0)).alias("co2emissions"), "file_name", "loaded_at", "record_id"),
                                KEY, ["file_name", "loaded_at", "record_id"])
-            years = [r["year"] for r in valid.select("year").distinct().collect()]
+            years = [r["year"] for r in lines.select("year").where("year IS NOT NULL").distinct().collect()]
             held = self.target().where(F.col("year").isin(years))
-            self.store.append(first.join(held, KEY, "left_anti").select(*KEY, "co2emissions", "file_name"), self.target_name, partition_by=["year"])
+            self._extend(first.join(held, KEY, "left_anti").select(*KEY, "co2emissions", "file_name"))
 
-            counts = lines.groupBy("file_name").agg(F.count("*").alias("rows_read")).join(self.log(), "file_name", "left_anti")
-            counts = counts.join(valid.groupBy("file_name").agg(F.count("*").alias("rows_valid")), "file_name", "left")
+            checked = with_reasons(lines, self.country_codes, self.aliases)
+            counts = checked.groupBy("file_name").agg(F.count("*").alias("rows_read"), F.expr("count_if(__valid AND file_name IS NOT NULL) AS rows_valid"))
             inserted = self.target().where(F.col("year").isin(years)).groupBy("file_name").agg(F.count("*").alias("rows_inserted"))
-            entries = counts.join(inserted, "file_name", "left").na.fill(0, ["rows_valid", "rows_inserted"])
+            entries = counts.join(self.log(), "file_name", "left_anti").join(inserted, "file_name", "left").na.fill(0, ["rows_inserted"])
             self.store.append(entries.select("file_name", "rows_read", "rows_valid", "rows_inserted").coalesce(1), self.log_name)
         finally:
             lines.unpersist()
@@ -78,7 +84,7 @@ class DailyFactLoad:
         reader = self.store.spark.readStream.schema(schemas.ENERGY_DELTAS).options(**CSV_READ_OPTIONS, timestampFormat=TIMESTAMPS, recursiveFileLookup="true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-        query = (reader.csv(feed_dir).writeStream.foreachBatch(lambda batch, _: self.add(batch))
+        query = (reader.csv(feed_dir).select(*LINE).writeStream.foreachBatch(lambda batch, _: self.add(batch))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
         return self.target()

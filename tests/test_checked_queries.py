@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from carbonlens.plans import feed, forecast, quality
+from carbonlens.sources import schemas
+from carbonlens.sources.store import CSV_WRITE_OPTIONS, TableStore
 from carbonlens.sources.tables import RawTables
+from carbonlens.streaming.daily_load import TIMESTAMPS, DailyFactLoad
 
 from .test_operators import brute_force_delta_load
 
@@ -227,6 +232,31 @@ def test_daily_loads_extend_what_an_earlier_store_left(spark, root):
     assert TableStore.for_session(spark).read("feed_daily_log", feed.LOAD_LOG).isEmpty()
 
 
+def test_daily_csv_loads_log_every_line_and_store_one_file_per_year(spark, tmp_path):
+    """Lines made up for the test: an unknown country, World, no year, no file name, and one line twice."""
+    countries = spark.createDataFrame([(i, None, f"c{i}") for i in range(20)], "idCountry int, iso_code string, country string")
+    sources = spark.createDataFrame([(2, "coal"), (8, "oil")], "idSource int, source string")
+    aliases = spark.createDataFrame([("c one", "c1", "country")], "alias string, canonical string, domain string")
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    keys = [(f"c{i}", year, source) for i in range(20) for year in (2000, 2001) for source in ("coal", "oil")]
+    keys += [("c one", 2000, "coal"), ("nowhere", 1990, "coal"), ("World", 2000, "coal"), ("c1", None, "coal")]
+    rows = [(n, "a", at, None, "x", *key, 1.0, -1.0, None if n % 2 else 5.0) for n, key in enumerate(keys)]
+    rows += [rows[0], (99, None, at, at, "x", "c1", 2002, "coal", 1.0, 1.0, 7.0)]
+    spark.createDataFrame(rows, schemas.ENERGY_DELTAS).repartition(3).write.options(**CSV_WRITE_OPTIONS, timestampFormat=TIMESTAMPS).csv(str(tmp_path / "feed"))
+    load = DailyFactLoad(TableStore(spark, str(tmp_path / "store")), countries.select("country"), aliases, countries, sources)
+    load.start(spark.createDataFrame([(0, 2000, 2, 3.0)], "idCountry int, year int, idSource int, co2emissions double"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = load.run(str(tmp_path / "feed"), str(tmp_path / "progress"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {(int(c[1:]), y, 2 if s == "coal" else 8): (0.0 if n % 2 else 5.0, "a") for n, (c, y, s) in enumerate(keys[:80])}
+    want |= {(0, 2000, 2): (3.0, None), (1, 2002, 2): (7.0, None)}
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == want and found.count() == len(want)
+    assert {tuple(r) for r in load.log().collect()} == {("a", 85, 83, 79), (None, 1, 0, 0)}
+    assert found.where("year = 2001").select(F.input_file_name()).distinct().count() == 1
+
+
 def test_model_tiers_are_the_share_tiers(spark, recipe):
     models = {r["country"]: r["tier"] for r in recipe.models().collect()}
     tiers = {r["country"]: r["tier"] for r in forecast.run_emission_share_tiers(spark, recipe.raw.data_dir).collect()}
