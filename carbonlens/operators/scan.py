audit_changes: shuffle the feed three times instead of five

Symptom: The job shuffled ten times the size of the feed that it reads.
Evidence: Five shuffles carried all lines: one to drop replays, two for the ordered scan, one to join each line with the greatest revision of earlier slices, and one because the applied lines were worked out again to be stored.
Fix: Only the first key of a slice can continue from earlier slices, so one row per slice is broadcast instead of joining by key. The stored scan now also gives the applied lines, and columns that are not used or are held twice are no longer shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 945 s, shuffle 6.81 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4658 -> 2390 s, shuffle 41.64 -> 19.79 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 8.81 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1200 -> 660 s, shuffle 6.80 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.40 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,7 +6,7 @@ operators here range-partition on (key, order) instead, so a hot key is cut
 into consecutive slices across many partitions; each slice is scanned
 locally, and the carry-in for a slice (rows or the running value of the
 earlier slices of the same key) comes from a small table with one row per
-(key, partition). The partitioned data is checkpointed once, so both passes
+(key, partition) or, for running maxima, per partition. The partitioned data is checkpointed once, so both passes
 see the same slices even if a task is recomputed.
 """
 
@@ -58,13 +58,15 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     field, so the result can carry a whole earlier row.
     """
     keys, order = list(keys), list(order)
-    local = _slices(df.withColumn("__value", value), keys, order, partitions)
     within = Window.partitionBy("__slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("__local", F.max("__value").over(within)).checkpoint()
-    tops = local.groupBy(*keys, "__slice").agg(F.max("__value").alias("__top"))
-    earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.select(*keys, "__slice", F.max("__top").over(earlier).alias("__carry"))
-    out = _join_carry(local, carry, keys)
-    best = F.when(F.col("__carry").isNull(), F.col("__local")).when(F.col("__local").isNull(), F.col("__carry")) \
-        .otherwise(F.greatest("__carry", "__local"))
-    return out.select(*df.columns, best.alias(name))
+    # Dealt out by hand, as the window would shuffle its values beside the columns that they are made of.
+    dealt = _slices(df, keys, order, partitions).repartition("__slice", *keys)
+    local = dealt.withColumn("__local", F.max(value).over(within)).checkpoint()
+    # Keys ascend from slice to slice, so only the first key of a slice can have earlier rows
+    # elsewhere, and it is then the greatest key of the slices before: one row per slice tells all.
+    tops = local.groupBy("__slice").agg(F.max(F.struct(F.struct(*keys).alias("key"), value.alias("value"))).alias("__top"))
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select("__slice", F.max("__top").over(earlier).alias("__carry"))
+    same_key = F.struct(*keys).eqNullSafe(F.col("__carry.key"))
+    best = F.greatest("__local", F.when(same_key, F.col("__carry.value")))
+    return local.join(F.broadcast(carry), "__slice").select(*df.columns, best.alias(name))

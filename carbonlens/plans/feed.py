@@ -109,35 +109,46 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audit
 
 def applied_lines(valid: DataFrame) -> DataFrame:
-    """Valid lines in the order an upsert applies them; a replayed line id counts once."""
-    return keep_least(valid, ["record_id"], FIRST_ARRIVAL + ["file_name"])
+    """Valid lines as an upsert applies them: a replayed line id counts once, where it arrived first.
 
+    Load time and file lead the columns, and so decide between the copies of a line.
+    """
+    leading = ["record_id", "loaded_at", "file_name"]
+    return keep_least(valid.select(*leading, *[c for c in valid.columns if c not in leading]), ["record_id"], [])
 
-def audit_changes(valid: DataFrame, held: DataFrame | None = None) -> DataFrame:
-    """Every insert and every value-changing update an upsert makes, line by line.
+
+def with_held_rows(lines: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Each applied line with ``__held``: the row that the target held for its key before the line.
 
     Lines are applied per key in (loaded_at, record_id) order. The row held
     before a line is the newest of the key's earlier lines: a running
     ``max`` over the key's lines, computed as a skew-safe ordered scan (a key
-    with very many revisions is scanned by many tasks). A line inserts when
-    it is the key's first, and updates when it is newer than the held row and
-    changes a value (nulls compare equal).
+    with very many revisions is scanned by many tasks).
 
     ``held`` has one row per key that the target held before all these lines; by
     default the target was empty.
     """
-    lines = applied_lines(valid).withColumn("__new", F.lit(True))
+    lines = lines.select(*APPLIED, "changed_by", F.lit(True).alias("__new"))
     if held is not None:
         lines = lines.unionByName(held.withColumn("__new", F.lit(False)), allowMissingColumns=True)
     revision = F.struct(*[F.col(c) for c in NEWEST], *[F.col(v).alias(v) for v in VALUES])
-    df = running_max_before(lines, KEY, ["__new", *FIRST_ARRIVAL], revision, "__held").where("__new")
+    return running_max_before(lines, KEY, ["__new", *FIRST_ARRIVAL], revision, "__held").where("__new")
+
+
+def audit_changes(lines: DataFrame) -> DataFrame:
+    """Every insert and every value-changing update an upsert makes, line by line.
+
+    ``lines`` have the row held before each. A line inserts when it is the key's
+    first, and updates when it is newer than the held row and changes a value
+    (nulls compare equal).
+    """
     newer = F.struct(*[F.col(c) for c in NEWEST]) > F.struct(*[F.col(f"__held.{c}") for c in NEWEST])
     changed = ~(F.col("consumption").eqNullSafe(F.col("__held.consumption"))
                 & F.col("production").eqNullSafe(F.col("__held.production"))
                 & F.col("co2emissions").eqNullSafe(F.col("__held.co2emissions")))
     action = (F.when(F.col("__held").isNull(), F.lit("insert"))
               .when(newer & changed, F.lit("update")))
-    out = df.select("*", action.alias("action")).where(F.col("action").isNotNull())
+    out = lines.select("*", action.alias("action")).where(F.col("action").isNotNull())
     return out.select("record_id", *KEY, "action",
                       *[F.col(f"__held.{v}").alias(f"old_{v}") for v in VALUES],
                       *[F.col(v).alias(f"new_{v}") for v in VALUES],
@@ -157,8 +168,10 @@ def extend_audit(store: TableStore, valid: DataFrame) -> DataFrame:
     applied = store.read("feed_applied", T.StructType([valid.schema[c] for c in APPLIED]))
     new = applied_lines(valid).join(applied.select("record_id"), "record_id", "left_anti")
     held = keep_greatest(applied.join(new.select(*KEY), KEY, "left_semi"), KEY, NEWEST)
-    trail = extend(store, "feed_audit", audit_changes(new, held), ["record_id"])
-    store.append(new.select(*APPLIED), "feed_applied")
+    # The scan inside is stored once; the trail and the applied lines are both taken from it.
+    lines = with_held_rows(new, held)
+    trail = extend(store, "feed_audit", audit_changes(lines), ["record_id"])
+    store.append(lines.select(*APPLIED), "feed_applied")
     return trail
 
 

@@ -257,6 +257,20 @@ def test_daily_csv_loads_log_every_line_and_store_one_file_per_year(spark, tmp_p
     assert found.where("year = 2001").select(F.input_file_name()).distinct().count() == 1
 
 
+def test_audit_trail_of_replayed_late_and_unchanged_lines(spark, tmp_path):
+    """Lines made up for the test; the first three arrive a run earlier than the rest."""
+    day = lambda n: datetime(2024, 1, n, tzinfo=timezone.utc)
+    line = lambda n, file, loaded, changed, *values: (n, file, day(loaded), changed and day(changed), "x", "c", 2000, "coal", *values)
+    rows = [line(1, "a", 1, 3, 1.0, 1.0, 1.0), line(1, "b", 2, 9, 9.0, 9.0, 9.0), line(2, "b", 2, 2, 5.0, 5.0, 5.0), line(3, "b", 3, None, 5.0, 5.0, 5.0),
+            line(4, "c", 4, 4, 1.0, 1.0, 1.0), line(5, "c", 4, 5, None, 1.0, 1.0), line(5, "c", 4, 5, None, 1.0, 1.0), line(6, "c", 4, 6, None, 1.0, 2.0)]
+    store = TableStore(spark, str(tmp_path / "store"))
+    for part in (rows[:3], rows, rows):
+        trail = feed.extend_audit(store, spark.createDataFrame(part, schemas.ENERGY_DELTAS))
+    found = trail.orderBy("record_id").select("record_id", "action", "old_consumption", "old_co2emissions", "new_consumption", "new_co2emissions").collect()
+    assert [tuple(r) for r in found] == [(1, "insert", None, None, 1.0, 1.0), (5, "update", 1.0, 1.0, None, 1.0), (6, "update", None, 1.0, None, 2.0)]
+    assert sorted(r[0] for r in store.read("feed_applied", "record_id long").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_model_tiers_are_the_share_tiers(spark, recipe):
     models = {r["country"]: r["tier"] for r in recipe.models().collect()}
     tiers = {r["country"]: r["tier"] for r in forecast.run_emission_share_tiers(spark, recipe.raw.data_dir).collect()}

@@ -283,6 +283,27 @@ def test_skew_safe_scans_match_windows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_running_max_crosses_slices_without_shuffling_rows_again(spark):
+    """Two large keys beside each other, null keys and values, rows that come twice, and no rows."""
+    from pyspark.sql import Window
+
+    from carbonlens.operators.scan import running_max_before
+
+    rows = [(k, n, i, None if i % 3 else float((i * 7919) % 101)) for k, n in (("a", 1), ("a", None), (None, 1)) for i in range(200)]
+    df = spark.createDataFrame([*rows, *[(f"k{i}", i, 0, 1.0) for i in range(50)]], "k string, n int, o int, v double")
+    revision, w = F.struct("v", "o"), Window.partitionBy("k", "n").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = running_max_before(df, ["k", "n"], ["o"], revision, "m", partitions=9)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, df.withColumn("m", F.max(revision).over(w)).collect()))
+        twice = running_max_before(df.union(df), ["k", "n"], ["o"], F.col("k"), "m", partitions=9)
+        assert twice.where("m IS NULL AND k IS NOT NULL").count() == df.where("k IS NOT NULL").select("k", "n").distinct().count()
+        assert running_max_before(df.limit(0), ["k", "n"], ["o"], revision, "m").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_csv_round_trip_keeps_spaces_empty_strings_and_nulls(spark):
     from carbonlens.sources.csv import read_csv, read_csv_strings
     from carbonlens.sources.store import TableStore
