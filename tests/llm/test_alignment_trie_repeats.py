@@ -9,11 +9,12 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from carbonlens.llm import prefix_trie as trie
-from carbonlens.llm import token_alignment
+from carbonlens.llm import repeated_spans, token_alignment
 from carbonlens.llm.repeated_spans import without_repeats
 from carbonlens.llm.tokens import tokenizer_path
 
@@ -144,6 +145,23 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert any(row[2] for row in expected)
 
 
+def test_rows_of_many_texts_are_returned_together(monkeypatch):
+    """Small and large chunks hold the same rows; short, null and repeated texts are among them."""
+    texts = [None, "", "a b", *[" ".join("abcdefgh"[i % 3:i % 8 + 1]) for i in range(60)]]
+    batch = pa.RecordBatch.from_pydict({"id": [None, *range(1, len(texts))], "content": [*range(len(texts))], "text": pa.array(texts, pa.string())})
+    whole = list(repeated_spans._blocks(3)(iter([batch])))
+    blocks = whole[0].to_pylist()
+    starts = {b["content"]: [c["start"] for c in blocks if c["content"] == b["content"]] for b in blocks}
+    listed = batch.take(pa.array(list(starts))).append_column("starts", pa.array(list(starts.values()), pa.list_(pa.int64())))
+    windows = list(repeated_spans._windows(3)(iter([listed])))
+    assert len(whole) == len(windows) == 1
+    assert [(w["content"], w["start"]) for w in windows[0].to_pylist()] == [(i, at) for i, t in enumerate(texts) for at in range(len((t or "").split()) - 2)]
+    monkeypatch.setattr(repeated_spans, "CHUNK", 7)
+    for found, made, given in ((whole, repeated_spans._blocks(3), batch), (windows, repeated_spans._windows(3), listed)):
+        parts = list(made(iter([given])))
+        assert len(parts) > 1 and pa.Table.from_batches(parts).to_pylist() == found[0].to_pylist()
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     conversations = spark.createDataFrame([], "conv_id long, turns array<struct<role:string,text:string>>")
